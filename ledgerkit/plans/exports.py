@@ -1,20 +1,172 @@
-def csv_missing_tokens(spark, base_dir):
-    raise NotImplementedError
+"""Export jobs: file formats, save modes, Delta export with fallback, partitioned and daily appends.
 
-def table_write_formats(spark, base_dir):
-    raise NotImplementedError
+Each takes ``(spark, base_dir)``, writes under a fresh folder in the shared
+checkpoint location, reads the result back, and returns what it found.
+"""
 
-def table_stats(spark, base_dir):
-    raise NotImplementedError
+from __future__ import annotations
 
-def save_modes(spark, base_dir):
-    raise NotImplementedError
+from concurrent.futures import ThreadPoolExecutor
 
-def report_export(spark, base_dir):
-    raise NotImplementedError
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
-def partitioned_monthly_export(spark, base_dir):
-    raise NotImplementedError
+from ledgerkit.functions.missing import marker_to_null
+from ledgerkit.operators import quality
+from ledgerkit.operators.cleaning import nan_to_null
+from ledgerkit.plans import reports as report_jobs
+from ledgerkit.plans.sql_parts import MARKERS
+from ledgerkit.schemas import CUSTOMER_COLUMNS, CUSTOMERS_SCHEMA
+from ledgerkit.session import scratch_path
+from ledgerkit.sources.sinks import SAVE_MODES, export_table, read_table_back, write_table
+from ledgerkit.sources.tables import read_input
+
+GENERAL_FORMATS = ("parquet", "orc", "json", "csv")
+
+
+def _rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A small result table of per-format or per-mode outcomes (a handful of rows)."""
+    return spark.createDataFrame(rows, schema)
+
+
+def csv_missing_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers written as CSV and read back as text, missing markers read as null."""
+    customers = read_input(spark, base_dir, "customers")
+    path = write_table(customers, scratch_path(spark, "csv-markers"), "customers", "csv")
+    back = read_table_back(spark, path, "csv", CUSTOMERS_SCHEMA)
+    return back.select(*[marker_to_null(F.col(c)).alias(c) for c in CUSTOMER_COLUMNS])
+
+
+CSV_MISSING_TOKENS_SQL = ", ".join(
+    f"CASE WHEN {c} NOT IN ({MARKERS}) THEN {c} END AS {c}" for c in CUSTOMER_COLUMNS
+).join(["SELECT ", " FROM bank_customers"])
+
+
+def table_write_formats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers written once per general format and read back with the declared schema."""
+    customers = read_input(spark, base_dir, "customers")
+    base = scratch_path(spark, "formats")
+    results = []
+    for fmt in GENERAL_FORMATS:
+        path = write_table(customers, base, fmt, fmt)
+        back = read_table_back(spark, path, fmt, CUSTOMERS_SCHEMA)
+        results.append((fmt, back.count(), quality.same_rows(back, customers)))
+    return _rows(spark, results, "format string, rows bigint, same boolean")
+
+
+def table_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.table_stats(report_jobs.monthly_withdrawals(spark, base_dir))
+
+
+TABLE_STATS_SQL = f"""
+WITH r AS ({report_jobs.MONTHLY_WITHDRAWALS_SQL})
+SELECT 'account_id' AS column_name, 1 AS position, count(*) AS rows, count(*) FILTER (account_id IS NULL) AS nulls,
+       min(account_id) AS min_text, max(account_id) AS max_text,
+       CAST(NULL AS DOUBLE) AS min_number, CAST(NULL AS DOUBLE) AS max_number FROM r
+UNION ALL
+SELECT 'year_month', 2, count(*), count(*) FILTER (year_month IS NULL), min(year_month), max(year_month),
+       NULL, NULL FROM r
+UNION ALL
+SELECT 'total_withdraw', 3, count(*), count(*) FILTER (total_withdraw IS NULL), NULL, NULL,
+       min(total_withdraw), max(total_withdraw) FROM r
+"""
+
+
+def save_modes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each save mode applied to a target already holding the monthly withdrawals."""
+    report = report_jobs.monthly_withdrawals(spark, base_dir)
+    base = scratch_path(spark, "save-modes")
+    results = []
+    for mode in SAVE_MODES:
+        path = write_table(report, base, mode, "parquet", "overwrite")
+        failed = False
+        try:
+            write_table(report, base, mode, "parquet", mode)
+        except AnalysisException:
+            failed = True
+        results.append((mode, failed, read_table_back(spark, path).count()))
+    return _rows(spark, results, "mode string, failed boolean, rows bigint")
+
+
+def report_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly withdrawals exported as Delta, falling back to Parquet where no Delta writer exists."""
+    report = report_jobs.monthly_withdrawals(spark, base_dir)
+    result = export_table(report, scratch_path(spark, "export"), "totalWithdrawal", "delta", "overwrite", "parquet")
+    rows = read_table_back(spark, result.path, result.format).count()
+    return _rows(spark, [(result.output, result.format, rows)], "output string, format string, rows bigint")
+
+
+def partitioned_monthly_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Classified transactions written with one folder per year_month; rows counted per folder."""
+    classified = report_jobs.classified(spark, base_dir)
+    path = write_table(
+        classified, scratch_path(spark, "by-month"), "enrichedClassifiedTransaction", "parquet",
+        partition_by=["year_month"],
+    )
+    back = spark.read.schema(classified.schema).parquet(path)
+    return back.groupBy("year_month").agg(F.count(F.lit(1)).alias("rows"))
+
+
+ROWS_PER_MONTH_SQL = report_jobs.CLASSIFIED_TRANSACTIONS_SQL.replace(
+    " SELECT * FROM classified", " SELECT year_month, count(*) AS rows FROM classified GROUP BY year_month"
+)
+
+
+def append_in_batches(
+    df: DataFrame,
+    batch_key: Column,
+    target_path: str,
+    file_format: str = "parquet",
+    key_name: str = "batch",
+    parallelism: int = 4,
+) -> int:
+    """Append ``df`` to a target table one batch per distinct ``batch_key`` value; nulls last.
+
+    The rows are staged once, partitioned by the key, so each append reads only
+    its own batch. Each batch is appended in append save mode into its own
+    partition folder ``<key_name>=<value>`` of the target: separate folders keep
+    the writers' commit staging apart, so up to ``parallelism`` appends run at
+    once (submitted in key order) and the null batch follows when they are done.
+    The key's distinct values are collected to schedule the batches; use a key with
+    a bounded number of values, such as a calendar day. Returns the batch count.
+    """
+    spark = df.sparkSession
+    stage = scratch_path(spark, "batches")
+    df.withColumn("_batch", batch_key).write.mode("error").partitionBy("_batch").parquet(stage)
+    batches = spark.read.parquet(stage).select("_batch").distinct()
+    keys = [r[0] for r in batches.orderBy(F.col("_batch").asc_nulls_last()).collect()]
+    schema = df.schema
+
+    def append(key) -> None:
+        folder = "__HIVE_DEFAULT_PARTITION__" if key is None else str(key)
+        batch = spark.read.schema(schema).parquet(f"{stage}/_batch={folder}")
+        batch.write.mode("append").format(file_format).save(f"{target_path}/{key_name}={folder}")
+
+    dated = [k for k in keys if k is not None]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        for done in [pool.submit(append, k) for k in dated]:
+            done.result()
+    if len(dated) < len(keys):
+        append(None)
+    return len(keys)
+
+
+def read_batched_table(spark: SparkSession, target_path: str, schema, file_format: str = "parquet") -> DataFrame:
+    """A table written by :func:`append_in_batches`, with its own columns only."""
+    return spark.read.format(file_format).schema(schema).load(target_path).select(*schema.fieldNames())
+
+
+def append_daily_delivery(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Classified transactions appended day by day to an initially absent target; rows per month read back."""
+    classified = report_jobs.classified(spark, base_dir)
+    target = scratch_path(spark, "daily-append")
+    append_in_batches(classified, F.to_date("transaction_date"), target, key_name="day")
+    back = read_batched_table(spark, target, classified.schema)
+    return back.groupBy("year_month").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def export_read_back(spark: SparkSession, path: str, file_format: str) -> DataFrame:
+    """An exported table read back, NaN normalised to null as the project's test does."""
+    return nan_to_null(read_table_back(spark, path, file_format))
 
-def append_daily_delivery(spark, base_dir):
-    raise NotImplementedError

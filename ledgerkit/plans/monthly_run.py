@@ -1,11 +1,325 @@
-def monthly_report_run(spark, base_dir):
-    raise NotImplementedError
+"""The monthly report run: read three inputs, clean, derive dates, join, export six report tables.
 
-def export_round_trip(spark, base_dir):
-    raise NotImplementedError
+Driven by a JSON configuration::
 
-def rerun_after_stop(spark, base_dir):
-    raise NotImplementedError
+    {"source": {"type": "parquet", "basepath": "<folder of the inputs>"},
+     "target": {"type": "delta", "fallbackType": "parquet", "loadMode": "overwrite",
+                "basepath": "<folder of the reports>"}}
 
-def report_reconciliation(spark, base_dir):
-    raise NotImplementedError
+Plan of one run:
+
+1. The cleaned, classified transactions are written first
+   (``enrichedClassifiedTransaction``). The rejected-row count of the
+   transactions rides on that write as an observed metric, so no extra scan.
+2. Every other report reads that written table back (columnar, so each reads
+   only its columns); a lost executor costs a re-read, not a re-clean.
+3. Transactions are aggregated to account-months, then joined to the account
+   and customer profiles: the four ledger reports come from that small summary,
+   which is persisted for the run and released at the end.
+4. All six writes are attempted; the run then fails naming any that failed.
+   The caller's session is never stopped.
+"""
+
+from __future__ import annotations
+
+import json
+import logging
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerkit.functions.missing import row_has_missing
+from ledgerkit.operators import reports
+from ledgerkit.operators.cleaning import drop_null_rows, log_null_row_audit, null_row_audit
+from ledgerkit.operators.ledger import (
+    account_month_totals,
+    build_ledger,
+    classify_transactions,
+    cleaned_profiles,
+    ledger_summary,
+)
+from ledgerkit.operators.quality import same_rows, transactions_without_account
+from ledgerkit.plans import reports as report_jobs
+from ledgerkit.plans.exports import export_read_back
+from ledgerkit.schemas import REPORT_COLUMNS, REPORT_TABLES
+from ledgerkit.session import join_path, scratch_path
+from ledgerkit.sources.sinks import export_table, write_table
+from ledgerkit.sources.tables import BankInputs, read_bank_inputs
+
+log = logging.getLogger(__name__)
+
+# File formats whose written tables are read back column by column for the later reports.
+_COLUMNAR = ("parquet", "orc", "delta")
+
+
+@dataclass(frozen=True)
+class ReportRunConfig:
+    source_path: str
+    target_path: str
+    source_type: str = "parquet"
+    target_type: str = "delta"
+    fallback_type: str | None = "parquet"
+    load_mode: str = "overwrite"
+
+    @classmethod
+    def from_dict(cls, conf: dict) -> "ReportRunConfig":
+        src, tgt = conf["source"], conf["target"]
+        return cls(
+            source_path=src["basepath"],
+            source_type=src.get("type", "parquet"),
+            target_path=tgt["basepath"],
+            target_type=tgt.get("type", "delta"),
+            fallback_type=tgt.get("fallbackType", "parquet"),
+            load_mode=tgt.get("loadMode", "overwrite"),
+        )
+
+    @classmethod
+    def from_json(cls, path: str) -> "ReportRunConfig":
+        with open(path, encoding="utf-8") as f:
+            return cls.from_dict(json.load(f))
+
+
+class ReportRunError(RuntimeError):
+    """Raised after all writes were attempted, naming the tables that failed."""
+
+    def __init__(self, failed: dict[str, Exception]):
+        self.failed = failed
+        super().__init__(f"report tables failed to export: {', '.join(failed)}")
+
+
+def run_monthly_report(
+    spark: SparkSession,
+    config: ReportRunConfig,
+    outputs: Sequence[str] | None = None,
+    inputs: BankInputs | None = None,
+) -> DataFrame:
+    """Run the job and return one row per exported table: output, format, rows.
+
+    ``outputs`` restricts the run to some report tables (all six by default).
+    """
+    wanted = list(outputs) if outputs is not None else list(REPORT_TABLES)
+    unknown = set(wanted) - set(REPORT_TABLES)
+    if unknown:
+        raise ValueError(f"unknown report tables: {sorted(unknown)}")
+    inputs = inputs or read_bank_inputs(spark, config.source_path, config.source_type)
+
+    tx_audit = Observation("transactions")
+    raw_tx = inputs.transactions
+    observed_tx = raw_tx.observe(
+        tx_audit,
+        F.count(F.lit(1)).alias("total_rows"),
+        F.count_if(row_has_missing(raw_tx)).alias("rejected_rows"),
+    )
+    classified = classify_transactions(drop_null_rows(observed_tx))
+
+    results: list[tuple[str, str, int]] = []
+    failed: dict[str, Exception] = {}
+    written: dict[str, tuple[str, str]] = {}
+
+    def export(name: str, df: DataFrame) -> bool:
+        if name not in wanted:
+            return False
+        try:
+            res = export_table(
+                df.select(*REPORT_COLUMNS[name]), config.target_path, name, config.target_type,
+                config.load_mode, config.fallback_type,
+            )
+        except Exception as e:  # every write is attempted; failures are raised at the end
+            log.error("export of %s failed: %s", name, e)
+            failed[name] = e
+            return False
+        written[name] = (res.path, res.format)
+        return True
+
+    classified_source = classified
+    if export("enrichedClassifiedTransaction", classified):
+        path, fmt = written["enrichedClassifiedTransaction"]
+        metrics = tx_audit.get
+        log_null_row_audit(
+            [{"dataset": "transactions", "total_rows": metrics["total_rows"],
+              "rejected_rows": metrics["rejected_rows"],
+              "kept_rows": metrics["total_rows"] - metrics["rejected_rows"]}],
+            log,
+        )
+        if fmt in _COLUMNAR:
+            classified_source = spark.read.format(fmt).load(path)
+    dims = {"accounts": inputs.accounts, "customers": inputs.customers}
+    log_null_row_audit(null_row_audit(dims).collect(), log)
+
+    persisted = []
+    try:
+        if not set(wanted) <= {"enrichedClassifiedTransaction"}:
+            if classified_source is classified:
+                classified_source = classified.persist(StorageLevel.MEMORY_AND_DISK)
+                persisted.append(classified_source)
+            summary = ledger_summary(
+                account_month_totals(classified_source), cleaned_profiles(inputs)
+            ).persist(StorageLevel.MEMORY_AND_DISK)
+            persisted.append(summary)
+            export("totalWithdrawal", reports.monthly_withdrawals(summary))
+            export("totalWithDeposit", reports.monthly_deposits(summary))
+            export("totalBalance", reports.monthly_balance_by_type(summary))
+            export("avgTransactionAmount", reports.avg_amount_per_customer(summary))
+            export("enrichedTransactionCountPerWeek", reports.weekly_class_counts(classified_source))
+            reports.max_amount_per_class(classified_source).show()
+    finally:
+        for df in persisted:
+            df.unpersist()
+
+    for name in wanted:
+        if name in written:
+            path, fmt = written[name]
+            results.append((name, fmt, spark.read.format(fmt).load(path).count()))
+    if failed:
+        raise ReportRunError(failed)
+    order = {n: i for i, n in enumerate(REPORT_TABLES)}
+    results.sort(key=lambda r: order[r[0]])
+    return spark.createDataFrame(results, "output string, format string, rows bigint")
+
+
+def monthly_report_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The job run from a JSON configuration on the inputs under ``base_dir``."""
+    conf = {
+        "source": {"type": "parquet", "basepath": base_dir},
+        "target": {"type": "delta", "fallbackType": "parquet", "loadMode": "overwrite",
+                   "basepath": scratch_path(spark, "monthly-run")},
+    }
+    return run_monthly_report(spark, ReportRunConfig.from_dict(json.loads(json.dumps(conf))))
+
+
+def report_sources(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    """The query behind each report table, computed directly from the inputs."""
+    return {
+        "totalWithdrawal": report_jobs.monthly_withdrawals(spark, base_dir),
+        "totalWithDeposit": report_jobs.monthly_deposits(spark, base_dir),
+        "totalBalance": report_jobs.monthly_balance_by_type(spark, base_dir),
+        "avgTransactionAmount": report_jobs.avg_amount_per_customer(spark, base_dir),
+        "enrichedClassifiedTransaction": report_jobs.classified_transactions(spark, base_dir),
+        "enrichedTransactionCountPerWeek": report_jobs.weekly_class_counts(spark, base_dir),
+    }
+
+
+def export_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the job, read every report table back, and check rows, column order and content."""
+    target = scratch_path(spark, "round-trip")
+    config = ReportRunConfig(source_path=base_dir, target_path=target)
+    run = run_monthly_report(spark, config).collect()
+    sources = report_sources(spark, base_dir)
+    out = []
+    for row in run:
+        back = export_read_back(spark, join_path(target, row["output"]), row["format"])
+        expected = sources[row["output"]]
+        out.append(
+            (
+                row["output"],
+                back.count(),
+                list(back.columns) == list(expected.columns),
+                same_rows(back, expected),
+            )
+        )
+    return spark.createDataFrame(out, "output string, rows bigint, columns_ok boolean, same boolean")
+
+
+def rerun_after_stop(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A run stopped part-way, then re-run in overwrite mode, against one uninterrupted run.
+
+    The stopped run writes the first three tables only and leaves a partial file
+    in the fourth table's folder, as a writer killed mid-task would.
+    """
+    clean_target = scratch_path(spark, "rerun-reference")
+    run_monthly_report(spark, ReportRunConfig(source_path=base_dir, target_path=clean_target)).collect()
+
+    target = scratch_path(spark, "rerun")
+    config = ReportRunConfig(source_path=base_dir, target_path=target)
+    run_monthly_report(spark, config, outputs=REPORT_TABLES[:3]).collect()
+    partial = report_jobs.monthly_withdrawals(spark, base_dir).limit(10)
+    write_table(partial, target, REPORT_TABLES[3], "parquet", "append")
+    run = run_monthly_report(spark, config).collect()
+
+    out = []
+    for row in run:
+        name, fmt = row["output"], row["format"]
+        mine = export_read_back(spark, join_path(target, name), fmt)
+        reference = export_read_back(spark, join_path(clean_target, name), fmt)
+        out.append((name, mine.count(), same_rows(mine, reference)))
+    return spark.createDataFrame(out, "output string, rows bigint, same boolean")
+
+
+def report_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cross-checks between report outputs and inputs, one row per check; every check holds on correct code.
+
+    Each side of each check is a one-row aggregate; all are unioned and paired by
+    check name in one final aggregate, so the whole table is a single lazy plan.
+    """
+    inputs = read_bank_inputs(spark, base_dir)
+    raw_tx = inputs.transactions
+    clean_tx = drop_null_rows(raw_tx)
+    rejected = raw_tx.where(row_has_missing(raw_tx))
+    classified = classify_transactions(clean_tx)
+    summary = ledger_summary(account_month_totals(classified), cleaned_profiles(inputs))
+    ledger = build_ledger(inputs)
+    unmatched = build_ledger(inputs, how="left")
+    clean_acc = drop_null_rows(inputs.accounts)
+
+    def count(df: DataFrame) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).cast("double").alias("v"))
+
+    def total(df: DataFrame, c: str) -> DataFrame:
+        return df.agg(F.round(F.sum(c), 2).cast("double").alias("v"))
+
+    def plus(a: DataFrame, b: DataFrame) -> DataFrame:
+        return a.unionByName(b).agg(F.sum("v").alias("v"))
+
+    checks = {
+        "clean_partition": (count(raw_tx), plus(count(clean_tx), count(rejected))),
+        "weekly_counts": (
+            reports.weekly_class_counts(classified).agg(F.sum("number_of_transactions").cast("double").alias("v")),
+            count(classified),
+        ),
+        "weekly_counts_iso": (
+            reports.weekly_class_counts(classified, "iso_diff").agg(
+                F.sum("number_of_transactions").cast("double").alias("v")
+            ),
+            count(classified),
+        ),
+        "withdrawal_total": (
+            total(reports.monthly_withdrawals(summary), "total_withdraw"),
+            total(reports.monthly_flows(summary), "total_withdraw"),
+        ),
+        "deposit_total": (
+            total(reports.monthly_deposits(summary), "total_deposit"),
+            total(reports.monthly_flows(summary), "total_deposit"),
+        ),
+        "ledger_rows": (count(ledger), count(unmatched.where(F.col("customer_name").isNotNull()))),
+        "account_match": (
+            count(clean_tx),
+            plus(
+                count(clean_tx.join(clean_acc.select("account_id"), "account_id", "left_semi")),
+                count(transactions_without_account(clean_tx, clean_acc)),
+            ),
+        ),
+        "balance_keys": (
+            count(reports.monthly_balance_by_type(summary)),
+            count(reports.monthly_balance_by_account(summary)),
+        ),
+    }
+    parts = []
+    for name, (left, right) in checks.items():
+        parts.append(left.select(F.lit(name).alias("check_name"), F.lit("l").alias("side"), "v"))
+        parts.append(right.select(F.lit(name).alias("check_name"), F.lit("r").alias("side"), "v"))
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    paired = union.groupBy("check_name").agg(
+        F.max(F.when(F.col("side") == "l", F.col("v"))).alias("left_value"),
+        F.max(F.when(F.col("side") == "r", F.col("v"))).alias("right_value"),
+    )
+    return paired.select(
+        "check_name",
+        "left_value",
+        "right_value",
+        F.coalesce(F.col("left_value") == F.col("right_value"), F.lit(False)).alias("holds"),
+    )

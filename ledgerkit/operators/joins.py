@@ -199,5 +199,7 @@ def skew_safe_join(
         F.when(n_big.isNotNull(), F.pmod(F.xxhash64(*[F.col(c) for c in spread]), n_big)).otherwise(F.lit(0)),
     )
     n_small = F.coalesce(F.try_element_at(buckets, F.col(key)), F.lit(1))
-    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_small - 1)).cast("long"))
+    salted_small = small.withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0).cast("long"), (n_small - 1).cast("long")))
+    )
     return salted_big.join(salted_small, [key, "_salt"], join_type).drop("_salt")

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A valid date text: optional surrounding white space, YYYY-MM-DD, then optionally
-# a space or T and HH:MM:SS. Whether the day and time exist is checked by the cast.
-DATE_TEXT_PATTERN = r"^\s*(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}:\d{2}))?\s*$"
+# A valid date text after trimming white space: YYYY-MM-DD, optionally followed by
+# a space or T and HH:MM:SS. Whether the day and the time exist is checked by the cast.
+DATE_TEXT_SHAPE = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2})?$"
+# White space trimmed from date texts: the characters of the regex class \s.
+WHITE_SPACE = " \t\n\u000b\f\r"
 
 WEEK_MODES = ("calendar", "iso_diff")
 
@@ -19,15 +21,13 @@ def _as_column(c) -> Column:
 def parse_date_text(c) -> Column:
     """Date text to ``timestamp_ntz``; null for anything that is not a real calendar day.
 
-    Midnight unless a time of day is given. ``try_cast`` is strict about days
-    (2023-02-30 is null) and never raises under ANSI mode. The result has no
-    time zone, so it does not depend on the session zone.
+    Midnight unless a time of day is given. One anchored pattern check fixes the
+    shape, then ``try_cast`` checks that the day and time exist (2023-02-30 is null)
+    without raising under ANSI mode. The result has no time zone, so it does not
+    depend on the session zone.
     """
-    c = _as_column(c)
-    day = F.regexp_extract(c, DATE_TEXT_PATTERN, 1)
-    time = F.regexp_extract(c, DATE_TEXT_PATTERN, 2)
-    text = F.when(time == "", day).otherwise(F.concat(day, F.lit(" "), time))
-    return F.when(day != "", text.try_cast("timestamp_ntz"))
+    text = F.btrim(_as_column(c), F.lit(WHITE_SPACE))
+    return F.when(text.rlike(DATE_TEXT_SHAPE), text.try_cast("timestamp_ntz"))
 
 
 def year_month(ts) -> Column:

@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of a Spark result with a DuckDB result."""
+"""Order-insensitive comparison of a Spark job result with its reference SQL run by DuckDB."""
 
 from __future__ import annotations
 

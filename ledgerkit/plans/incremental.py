@@ -3,14 +3,17 @@
 Two tables under one base path, both partitioned by ``year_month``:
 
 ``received``
-    Every cleaned, parsed transaction received so far, also partitioned by
-    ``batch_id``. A batch is written with dynamic partition overwrite, so
-    replaying a batch replaces its own rows instead of adding them twice.
+    Per batch, the batch's transactions aggregated to account-month totals
+    (row counts and integer-cent sums), also partitioned by ``batch_id``. Totals
+    add up across batches, so the current totals of a key are the sum over its
+    batches: the state grows with accounts x months x batches, not with rows. A
+    batch is written with dynamic partition overwrite, so replaying a batch
+    replaces its own totals instead of adding them twice.
 ``report``
     The monthly flows, one row per (account_id, year_month).
 
 Merging a batch recomputes only the account-months its ledger rows touch, from
-the received rows of those months (partition pruning), and rewrites only the
+the received totals of those months (partition pruning), and rewrites only the
 touched month folders. The new month folders are staged first, because Spark
 cannot overwrite a table it is reading in the same job.
 """
@@ -58,8 +61,10 @@ class MonthlyFlowsTable:
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Receive one batch of raw transactions and merge the account-months it touches."""
-        parsed = parse_transactions(drop_null_rows(batch)).withColumn("batch_id", F.lit(batch_id))
-        parsed.write.mode("overwrite").options(**_DYNAMIC).partitionBy("year_month", "batch_id").parquet(
+        totals = account_month_totals(parse_transactions(drop_null_rows(batch))).withColumn(
+            "batch_id", F.lit(batch_id)
+        )
+        totals.write.mode("overwrite").options(**_DYNAMIC).partitionBy("year_month", "batch_id").parquet(
             self.received_path
         )
         mine = self.spark.read.parquet(self.received_path).where(F.col("batch_id") == batch_id)
@@ -78,7 +83,10 @@ class MonthlyFlowsTable:
             in_months = in_months | F.col("year_month").isNull()
         received = self.spark.read.parquet(self.received_path).where(in_months).drop("batch_id")
         affected = _match_keys(received, touched, "left_semi")
-        fresh = reports.monthly_flows(ledger_summary(account_month_totals(affected), self.profiles))
+        current_totals = affected.groupBy("account_id", "year_month").agg(
+            *[F.sum(c).alias(c) for c in ("rows", "amount_cents", "deposit_cents", "withdraw_cents", "flow_rows")]
+        )
+        fresh = reports.monthly_flows(ledger_summary(current_totals, self.profiles))
 
         current = self._read(self.report_path)
         if current is not None:

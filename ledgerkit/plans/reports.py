@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerkit.operators import reports
 from ledgerkit.operators.cleaning import drop_null_rows
+from ledgerkit.operators.joins import join_tables
 from ledgerkit.operators.ledger import (
     LEDGER_COLUMNS,
     build_ledger,
     build_ledger_summary,
     classify_transactions,
+    parse_transactions,
 )
 from ledgerkit.operators.quality import table_diff
 from ledgerkit.plans.sql_parts import (
@@ -245,3 +247,30 @@ TRANSACTIONS_BEFORE_JOIN_DATE_SQL = LEDGER_CTES + """
 SELECT transaction_id, account_id, customer_id, transaction_date, join_date, amount
 FROM ledger WHERE transaction_date < join_date
 """
+
+
+def enrich_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned, parsed transactions joined to cleaned accounts: the first of the two ledger joins.
+
+    Built with the generic join operator: parent columns, then the account's
+    customer_id, account_type and balance. The accounts are broadcast only if a
+    row count proves them small; beyond that bound the join is left to Catalyst.
+    """
+    inputs = read_bank_inputs(spark, base_dir)
+    tx = parse_transactions(drop_null_rows(inputs.transactions))
+    return join_tables(
+        tx,
+        drop_null_rows(inputs.accounts),
+        [{"parentKey": "account_id", "childKey": "account_id", "operator": "=="}],
+        "inner",
+        ["*"],
+        ["customer_id", "account_type", "balance"],
+        broadcast_child=True,
+    )
+
+
+ENRICH_ACCOUNTS_SQL = LEDGER_CTES + """
+SELECT t.transaction_id, t.account_id, t.transaction_date, t.amount, t.transaction_type, t.year_month,
+       a.customer_id, a.account_type, a.balance
+FROM classified t JOIN clean_acc a ON t.account_id = a.account_id
+"""

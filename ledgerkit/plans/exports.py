@@ -56,6 +56,7 @@ def table_write_formats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def table_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-column statistics of the monthly withdrawals report."""
     return quality.table_stats(report_jobs.monthly_withdrawals(spark, base_dir))
 
 

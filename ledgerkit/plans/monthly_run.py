@@ -135,6 +135,7 @@ def run_monthly_report(
         return True
 
     classified_source = classified
+    audited = {"accounts": inputs.accounts, "customers": inputs.customers}
     if export("enrichedClassifiedTransaction", classified):
         path, fmt = written["enrichedClassifiedTransaction"]
         metrics = tx_audit.get
@@ -146,8 +147,10 @@ def run_monthly_report(
         )
         if fmt in _COLUMNAR:
             classified_source = spark.read.format(fmt).load(path)
-    dims = {"accounts": inputs.accounts, "customers": inputs.customers}
-    log_null_row_audit(null_row_audit(dims).collect(), log)
+    else:
+        # No classified write carried the observed counts: count the transactions directly.
+        audited = {"transactions": raw_tx, **audited}
+    log_null_row_audit(null_row_audit(audited).collect(), log)
 
     persisted = []
     try:

@@ -35,6 +35,7 @@ _CUST_KEPT = f"{present_text('customer_id')} AND {present_text('customer_name')}
 
 
 def nan_to_null(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The transactions with NaN (and the text NaN) replaced by null."""
     return cleaning.nan_to_null(read_input(spark, base_dir, "transactions"))
 
 
@@ -46,6 +47,7 @@ FROM bank_transactions
 
 
 def drop_null_rows_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The transactions without any missing value: the cleaning step."""
     return cleaning.drop_null_rows(read_input(spark, base_dir, "transactions"))
 
 
@@ -53,6 +55,7 @@ DROP_NULL_ROWS_SQL = f"SELECT * FROM bank_transactions WHERE {_TX_KEPT}"
 
 
 def rejected_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The transactions with at least one missing value: the quarantine of cleaning."""
     return cleaning.rejected_rows(read_input(spark, base_dir, "transactions"))
 
 
@@ -60,6 +63,7 @@ REJECTED_ROWS_SQL = f"SELECT * FROM bank_transactions WHERE NOT ({_TX_KEPT})"
 
 
 def null_row_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows and rejected rows per input table, as the job logs them."""
     return cleaning.null_row_audit(read_bank_inputs(spark, base_dir).as_dict())
 
 
@@ -74,6 +78,7 @@ SELECT 'customers', count(*), count(*) FILTER (NOT ({_CUST_KEPT})), count(*) FIL
 
 
 def missing_value_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Nulls, NaNs and marker texts per input table and column."""
     return cleaning.missing_value_profile(read_bank_inputs(spark, base_dir).as_dict())
 
 
@@ -112,6 +117,7 @@ MISSING_VALUE_PROFILE_SQL = "\nUNION ALL\n".join(
 
 
 def input_schema_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each input has rows and exactly the expected columns in order."""
     return quality.table_check(read_bank_inputs(spark, base_dir).as_dict(), INPUT_COLUMNS)
 
 
@@ -123,6 +129,7 @@ UNION ALL SELECT 'customers', count(*), TRUE, count(*) > 0 FROM bank_customers
 
 
 def duplicate_transaction_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Transaction ids on more than one row, exact re-sends told from changed ones."""
     return quality.duplicate_transaction_ids(read_input(spark, base_dir, "transactions"))
 
 
@@ -135,6 +142,7 @@ GROUP BY transaction_id HAVING sum(n) > 1
 
 
 def duplicate_account_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Account ids delivered more than once, with the transactions they multiply."""
     return quality.duplicate_account_keys(
         read_input(spark, base_dir, "accounts"), read_input(spark, base_dir, "transactions")
     )
@@ -150,6 +158,7 @@ LEFT JOIN (SELECT account_id, count(*) AS n FROM bank_transactions GROUP BY acco
 
 
 def transaction_type_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows per exact transaction type text, before and after cleaning."""
     return quality.transaction_type_profile(read_input(spark, base_dir, "transactions"))
 
 
@@ -165,6 +174,7 @@ def _clean(spark: SparkSession, base_dir: str, dataset: str) -> DataFrame:
 
 
 def transactions_without_account(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned transactions whose account is unknown, which the ledger drops."""
     return quality.transactions_without_account(
         _clean(spark, base_dir, "transactions"), _clean(spark, base_dir, "accounts")
     )
@@ -176,6 +186,7 @@ SELECT * FROM clean_tx t WHERE NOT EXISTS (SELECT 1 FROM clean_acc a WHERE a.acc
 
 
 def dormant_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned accounts without any cleaned transaction."""
     return quality.dormant_accounts(_clean(spark, base_dir, "accounts"), _clean(spark, base_dir, "transactions"))
 
 
@@ -185,6 +196,7 @@ SELECT * FROM clean_acc a WHERE NOT EXISTS (SELECT 1 FROM clean_tx t WHERE a.acc
 
 
 def orphan_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned accounts whose customer is unknown, with their transaction counts."""
     return quality.orphan_accounts(
         _clean(spark, base_dir, "accounts"),
         _clean(spark, base_dir, "customers"),
@@ -199,6 +211,7 @@ FROM clean_acc a WHERE NOT EXISTS (SELECT 1 FROM clean_cust c WHERE c.customer_i
 
 
 def customers_with_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned customers with at least one ledger transaction."""
     return quality.customers_with_transactions(
         _clean(spark, base_dir, "customers"),
         _clean(spark, base_dir, "accounts"),
@@ -212,6 +225,7 @@ SELECT * FROM clean_cust c WHERE c.customer_id IN (SELECT customer_id FROM ledge
 
 
 def accounts_customers_full(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned accounts and customers matched on customer_id, unmatched rows of both kept."""
     return quality.accounts_customers_full(_clean(spark, base_dir, "accounts"), _clean(spark, base_dir, "customers"))
 
 
@@ -223,6 +237,7 @@ FROM clean_acc a FULL OUTER JOIN clean_cust c ON a.customer_id = c.customer_id
 
 
 def unparseable_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned transactions and customers whose date text is not a valid day."""
     return quality.unparseable_dates(_clean(spark, base_dir, "transactions"), _clean(spark, base_dir, "customers"))
 
 
@@ -235,13 +250,16 @@ SELECT 'customers', customer_id, join_date FROM clean_cust WHERE {parsed_date('j
 
 
 def approx_active_accounts_per_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct active accounts and exact ledger rows per month."""
     return approx.active_accounts_per_month(build_ledger_summary(read_bank_inputs(spark, base_dir)))
 
 
 def approx_amount_quantiles_per_class(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile amount per class."""
     return approx.amount_quantiles_per_class(classify_transactions(_clean(spark, base_dir, "transactions")))
 
 
 def approx_heavy_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts holding a large share of the classified transactions."""
     return approx.heavy_accounts(classify_transactions(_clean(spark, base_dir, "transactions")))
 

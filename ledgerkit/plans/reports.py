@@ -38,10 +38,12 @@ def classified(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ledger pre-aggregated to account-months, joined to account profiles."""
     return build_ledger_summary(read_bank_inputs(spark, base_dir))
 
 
 def enriched_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ledger: cleaned transactions with parsed dates joined to cleaned accounts and customers."""
     return build_ledger(read_bank_inputs(spark, base_dir))
 
 
@@ -49,6 +51,7 @@ ENRICHED_LEDGER_SQL = LEDGER_CTES + f" SELECT {', '.join(LEDGER_COLUMNS)} FROM l
 
 
 def ledger_keep_unmatched(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ledger with left joins: transactions of unknown accounts or customers keep null details."""
     return build_ledger(read_bank_inputs(spark, base_dir), how="left")
 
 
@@ -62,6 +65,7 @@ LEFT JOIN clean_cust c ON a.customer_id = c.customer_id
 
 
 def monthly_withdrawals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total withdrawn per account and month (table totalWithdrawal)."""
     return reports.monthly_withdrawals(summary(spark, base_dir))
 
 
@@ -72,6 +76,7 @@ FROM ledger WHERE transaction_type = 'withdrawal' GROUP BY account_id, year_mont
 
 
 def monthly_deposits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total deposited per account and month (table totalWithDeposit)."""
     return reports.monthly_deposits(summary(spark, base_dir))
 
 
@@ -82,6 +87,7 @@ FROM ledger WHERE transaction_type = 'deposit' GROUP BY account_id, year_month
 
 
 def monthly_flows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deposit and withdrawal totals per account and month on one row."""
     return reports.monthly_flows(summary(spark, base_dir))
 
 
@@ -94,6 +100,7 @@ FROM ledger WHERE transaction_type IN ('deposit', 'withdrawal') GROUP BY account
 
 
 def monthly_balance_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Balances per account type and month, an account counted once per transaction (table totalBalance)."""
     return reports.monthly_balance_by_type(summary(spark, base_dir))
 
 
@@ -104,6 +111,7 @@ FROM ledger GROUP BY account_type, year_month
 
 
 def monthly_balance_by_account(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Balances per account type and month, each active account counted once per month."""
     return reports.monthly_balance_by_account(summary(spark, base_dir))
 
 
@@ -115,6 +123,7 @@ GROUP BY account_type, year_month
 
 
 def balance_variant_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where the two balance reports differ, as a multiset difference in both directions."""
     s = summary(spark, base_dir)
     return table_diff(reports.monthly_balance_by_type(s), reports.monthly_balance_by_account(s))
 
@@ -132,6 +141,7 @@ SELECT 'right_only' AS side, * FROM (SELECT * FROM by_account EXCEPT ALL SELECT
 
 
 def avg_amount_per_customer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean transaction amount per customer (table avgTransactionAmount)."""
     return reports.avg_amount_per_customer(summary(spark, base_dir))
 
 
@@ -142,6 +152,7 @@ FROM ledger GROUP BY customer_id
 
 
 def customer_monthly_flows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deposits, withdrawals and transaction count per customer and month, for statements."""
     return reports.customer_monthly_flows(summary(spark, base_dir))
 
 
@@ -155,6 +166,7 @@ FROM ledger GROUP BY customer_id, year_month
 
 
 def account_type_monthly_flows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deposit and withdrawal totals and active accounts per account type and month."""
     return reports.account_type_monthly_flows(summary(spark, base_dir))
 
 
@@ -168,6 +180,7 @@ FROM ledger WHERE transaction_type IN ('deposit', 'withdrawal') GROUP BY account
 
 
 def classified_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned transactions with parsed date, month and amount class (table enrichedClassifiedTransaction)."""
     return classified(spark, base_dir)
 
 
@@ -175,6 +188,7 @@ CLASSIFIED_TRANSACTIONS_SQL = CLASSIFIED_CTES + " SELECT * FROM classified"
 
 
 def weekly_class_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Classified transactions per month, calendar week of month and class (table enrichedTransactionCountPerWeek)."""
     return reports.weekly_class_counts(classified(spark, base_dir), "calendar")
 
 
@@ -186,6 +200,7 @@ FROM classified GROUP BY ALL
 
 
 def weekly_class_counts_iso_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly class counts under the original ISO-difference week formula."""
     return reports.weekly_class_counts(classified(spark, base_dir), "iso_diff")
 
 
@@ -197,6 +212,7 @@ FROM classified GROUP BY ALL
 
 
 def week_of_month_modes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per transaction day, the week of month under both week rules."""
     return reports.week_of_month_modes(classified(spark, base_dir))
 
 
@@ -208,6 +224,7 @@ FROM (SELECT DISTINCT CAST(transaction_date AS DATE) AS day FROM classified WHER
 
 
 def max_amount_per_class(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Largest amount per amount class, as the job shows on the console."""
     return reports.max_amount_per_class(classified(spark, base_dir))
 
 
@@ -217,6 +234,7 @@ SELECT classifies, max(amount) AS max_trans_amount FROM classified GROUP BY clas
 
 
 def top_transactions_per_class(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whole transactions carrying their class's largest amount, ties kept."""
     return reports.top_transactions_per_class(classified(spark, base_dir))
 
 
@@ -228,6 +246,7 @@ JOIN (SELECT classifies, max(amount) AS m FROM classified GROUP BY classifies) x
 
 
 def classified_ledger_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Amount classes over the joined ledger rows rather than the raw transactions."""
     return reports.classified_ledger_transactions(enriched_ledger(spark, base_dir))
 
 
@@ -240,6 +259,7 @@ FROM ledger
 
 
 def transactions_before_join_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ledger transactions dated before their customer joined."""
     return reports.transactions_before_join_date(enriched_ledger(spark, base_dir))
 
 

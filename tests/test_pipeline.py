@@ -53,3 +53,16 @@ def test_incremental_merge_matches_full_recompute(spark, workdir):
     table.merge(tx.where("transaction_id in (1, 2, 4, 6, 7, 8, 10)"), 1)  # a replayed batch adds nothing
     expected = reports.monthly_flows(build_ledger_summary(inputs))
     assert same_rows(table.report(), expected.select(*table.report().columns))
+
+
+def test_run_reads_csv_inputs(spark, workdir):
+    from ledgerkit.sources.sinks import write_table
+
+    inputs = bank_inputs(spark)
+    source = workdir + "/csv-in"
+    for name, df in (("bank_transactions", inputs.transactions), ("bank_accounts", inputs.accounts),
+                     ("bank_customers", inputs.customers)):
+        write_table(df, source, f"{name}.csv", "csv")
+    config = ReportRunConfig(source_path=source, source_type="csv", target_path=workdir + "/out")
+    rows = {r["output"]: r["rows"] for r in run_monthly_report(spark, config).collect()}
+    assert rows["totalWithdrawal"] == 2 and rows["enrichedClassifiedTransaction"] == 7

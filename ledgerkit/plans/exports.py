@@ -120,7 +120,7 @@ def append_in_batches(
     target_path: str,
     file_format: str = "parquet",
     key_name: str = "batch",
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> int:
     """Append ``df`` to a target table one batch per distinct ``batch_key`` value; nulls last.
 

@@ -117,27 +117,33 @@ def run_monthly_report(
 
     results: list[tuple[str, str, int]] = []
     failed: dict[str, Exception] = {}
-    written: dict[str, tuple[str, str]] = {}
+    written: dict[str, tuple[str, str, int]] = {}
 
     def export(name: str, df: DataFrame) -> bool:
+        """Write one report; in overwrite mode its row count rides on the write as an observed metric."""
         if name not in wanted:
             return False
+        counted = Observation(f"rows of {name}")
         try:
             res = export_table(
-                df.select(*REPORT_COLUMNS[name]), config.target_path, name, config.target_type,
-                config.load_mode, config.fallback_type,
+                df.select(*REPORT_COLUMNS[name]).observe(counted, F.count(F.lit(1)).alias("rows")),
+                config.target_path, name, config.target_type, config.load_mode, config.fallback_type,
             )
         except Exception as e:  # every write is attempted; failures are raised at the end
             log.error("export of %s failed: %s", name, e)
             failed[name] = e
             return False
-        written[name] = (res.path, res.format)
+        if config.load_mode == "overwrite":
+            rows = counted.get["rows"]
+        else:  # an ignored write runs nothing and an append adds to older rows: count the table
+            rows = spark.read.format(res.format).load(res.path).count()
+        written[name] = (res.path, res.format, rows)
         return True
 
     classified_source = classified
     audited = {"accounts": inputs.accounts, "customers": inputs.customers}
     if export("enrichedClassifiedTransaction", classified):
-        path, fmt = written["enrichedClassifiedTransaction"]
+        path, fmt, _ = written["enrichedClassifiedTransaction"]
         metrics = tx_audit.get
         log_null_row_audit(
             [{"dataset": "transactions", "total_rows": metrics["total_rows"],
@@ -174,8 +180,8 @@ def run_monthly_report(
 
     for name in wanted:
         if name in written:
-            path, fmt = written[name]
-            results.append((name, fmt, spark.read.format(fmt).load(path).count()))
+            _, fmt, rows = written[name]
+            results.append((name, fmt, rows))
     if failed:
         raise ReportRunError(failed)
     order = {n: i for i, n in enumerate(REPORT_TABLES)}

@@ -152,3 +152,15 @@ def transactions_before_join_date(ledger: DataFrame) -> DataFrame:
     return ledger.where(F.col("transaction_date") < F.col("join_date")).select(
         "transaction_id", "account_id", "customer_id", "transaction_date", "join_date", "amount"
     )
+
+
+def customer_balance_snapshot(profiles: DataFrame) -> DataFrame:
+    """Per customer: name, number of account rows and their exact total balance.
+
+    Takes the account profiles (cleaned accounts joined to cleaned customers);
+    every matching account row counts, as it does in the ledger.
+    """
+    return profiles.groupBy("customer_id", "customer_name").agg(
+        F.count(F.lit(1)).alias("accounts"),
+        from_cents(F.sum(cents("balance"))).alias("total_balance"),
+    )

@@ -18,6 +18,7 @@ from ledgerkit.operators.ledger import (
     build_ledger,
     build_ledger_summary,
     classify_transactions,
+    cleaned_profiles,
     parse_transactions,
 )
 from ledgerkit.operators.quality import table_diff
@@ -294,3 +295,15 @@ SELECT t.transaction_id, t.account_id, t.transaction_date, t.amount, t.transacti
        a.customer_id, a.account_type, a.balance
 FROM classified t JOIN clean_acc a ON t.account_id = a.account_id
 """
+
+
+def customer_balance_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total balance and number of accounts per customer, from cleaned accounts and customers."""
+    return reports.customer_balance_snapshot(cleaned_profiles(read_bank_inputs(spark, base_dir)))
+
+
+CUSTOMER_BALANCE_SNAPSHOT_SQL = LEDGER_CTES + f"""
+SELECT c.customer_id, c.customer_name, count(*) AS accounts, {money_sum('a.balance')} AS total_balance
+FROM clean_acc a JOIN clean_cust c ON a.customer_id = c.customer_id
+GROUP BY c.customer_id, c.customer_name
+"""

@@ -106,6 +106,19 @@ def weekly_class_counts(classified: DataFrame, mode: str = "calendar") -> DataFr
     )
 
 
+def weekly_class_counts_with_max(classified: DataFrame, mode: str = "calendar") -> DataFrame:
+    """Weekly class counts with each group's largest amount as ``max_amount``.
+
+    The maximum per class is the maximum of its groups' maxima, so one pass over
+    the classified rows serves both the weekly counts and the per-class maxima.
+    """
+    return (
+        classified.withColumn("week_number", week_of_month("transaction_date", mode))
+        .groupBy("year_month", "week_number", "classifies")
+        .agg(F.count(F.lit(1)).alias("number_of_transactions"), F.max("amount").alias("max_amount"))
+    )
+
+
 def max_amount_per_class(classified: DataFrame) -> DataFrame:
     """Largest amount per amount class."""
     return classified.groupBy("classifies").agg(F.max("amount").alias("max_trans_amount"))

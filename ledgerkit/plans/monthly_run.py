@@ -172,8 +172,11 @@ def run_monthly_report(
             export("totalWithDeposit", reports.monthly_deposits(summary))
             export("totalBalance", reports.monthly_balance_by_type(summary))
             export("avgTransactionAmount", reports.avg_amount_per_customer(summary))
-            export("enrichedTransactionCountPerWeek", reports.weekly_class_counts(classified_source))
-            reports.max_amount_per_class(classified_source).show()
+            # One pass over the classified rows serves the weekly counts and the per-class maxima.
+            weekly = reports.weekly_class_counts_with_max(classified_source).persist(StorageLevel.MEMORY_AND_DISK)
+            persisted.append(weekly)
+            export("enrichedTransactionCountPerWeek", weekly)
+            weekly.groupBy("classifies").agg(F.max("max_amount").alias("max_trans_amount")).show()
     finally:
         for df in persisted:
             df.unpersist()

@@ -160,3 +160,11 @@ def amount_class_plan(classified):
 
 def test_customers_fixture_is_used(inputs):
     assert inputs.customers.count() == len(CUSTOMERS)
+
+
+def test_weekly_maxima_give_the_class_maxima(classified):
+    weekly = reports.weekly_class_counts_with_max(classified)
+    from_weekly = dict(_rows(weekly.groupBy("classifies").agg(F.max("max_amount").alias("m")), "classifies", "m"))
+    assert from_weekly == dict(_rows(reports.max_amount_per_class(classified), "classifies", "max_trans_amount"))
+    counts = weekly.drop("max_amount")
+    assert counts.exceptAll(reports.weekly_class_counts(classified)).count() == 0

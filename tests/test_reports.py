@@ -168,3 +168,32 @@ def test_weekly_maxima_give_the_class_maxima(classified):
     assert from_weekly == dict(_rows(reports.max_amount_per_class(classified), "classifies", "max_trans_amount"))
     counts = weekly.drop("max_amount")
     assert counts.exceptAll(reports.weekly_class_counts(classified)).count() == 0
+
+
+def _depth(line):
+    return len(line) - len(line.lstrip(" :+-|"))
+
+
+def _first_aggregate_or_join_above_transactions(df):
+    raw = df._jdf.queryExecution().optimizedPlan().treeString().splitlines()
+    # Expressions may print line breaks; keep only the lines that start a plan node.
+    lines = [ln for i, ln in enumerate(raw) if ln.lstrip(" :+-|")[:1].isalpha() and (i == 0 or ln[:1] in " :+")]
+    leaves = [i for i, ln in enumerate(lines)
+              if "transaction_id#" in ln and ln.lstrip(" :+-|").startswith(("Relation", "LocalRelation", "LogicalRDD"))]
+    found = []
+    for i in leaves:
+        depth = _depth(lines[i])
+        for j in range(i - 1, -1, -1):
+            if _depth(lines[j]) < depth:
+                depth = _depth(lines[j])
+                node = lines[j].lstrip(" :+-|")
+                if node.startswith(("Aggregate", "Join")):
+                    found.append(node.split(" ")[0])
+                    break
+    return found
+
+
+def test_transactions_are_aggregated_before_the_join(summary):
+    for report in (reports.monthly_withdrawals, reports.monthly_balance_by_type, reports.avg_amount_per_customer):
+        above = _first_aggregate_or_join_above_transactions(report(summary))
+        assert above and set(above) == {"Aggregate"}, above

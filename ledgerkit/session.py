@@ -19,16 +19,16 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Read from ``spark.checkpoint.dir``; only when the session names none (a
-    local test session) a fresh folder is made and set as the checkpoint dir.
+    Read from ``spark.checkpoint.dir`` or the SparkContext's checkpoint folder;
+    only when the session names neither (a local test session) a fresh folder is
+    made and registered as the checkpoint folder.
     """
-    root = spark.conf.get(_CHECKPOINT_KEY, None)
+    root = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        # ``spark.checkpoint.dir`` is a core setting that a running session cannot
+        # change, so the fresh folder is registered with the SparkContext instead.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerkit-checkpoints-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="ledgerkit-checkpoints-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
-        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

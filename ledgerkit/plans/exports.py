@@ -168,6 +168,6 @@ def append_daily_delivery(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def export_read_back(spark: SparkSession, path: str, file_format: str) -> DataFrame:
-    """An exported table read back, NaN normalised to null as the project's test does."""
+    """An exported table read back, NaN normalised to null so that it compares with the written rows."""
     return nan_to_null(read_table_back(spark, path, file_format))
 

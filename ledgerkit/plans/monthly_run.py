@@ -241,7 +241,7 @@ def rerun_after_stop(spark: SparkSession, base_dir: str) -> DataFrame:
     The stopped run writes the first three tables only and leaves a partial file
     in the fourth table's folder, as a writer killed mid-task would.
     """
-    clean_target = scratch_path(spark, "rerun-reference")
+    clean_target = scratch_path(spark, "rerun-uninterrupted")
     run_monthly_report(spark, ReportRunConfig(source_path=base_dir, target_path=clean_target)).collect()
 
     target = scratch_path(spark, "rerun")
@@ -255,8 +255,8 @@ def rerun_after_stop(spark: SparkSession, base_dir: str) -> DataFrame:
     for row in run:
         name, fmt = row["output"], row["format"]
         mine = export_read_back(spark, join_path(target, name), fmt)
-        reference = export_read_back(spark, join_path(clean_target, name), fmt)
-        out.append((name, mine.count(), same_rows(mine, reference)))
+        uninterrupted = export_read_back(spark, join_path(clean_target, name), fmt)
+        out.append((name, mine.count(), same_rows(mine, uninterrupted)))
     return spark.createDataFrame(out, "output string, rows bigint, same boolean")
 
 

@@ -201,7 +201,7 @@ FROM classified GROUP BY ALL
 
 
 def weekly_class_counts_iso_diff(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Weekly class counts under the original ISO-difference week formula."""
+    """Weekly class counts under the ISO-difference week formula, kept to compare with older outputs."""
     return reports.weekly_class_counts(classified(spark, base_dir), "iso_diff")
 
 

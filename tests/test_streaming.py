@@ -50,3 +50,39 @@ def test_classified_stream_appends_every_clean_row(spark, workdir):
         )
     )
     assert spark.read.parquet(workdir + "/out").count() == len(TRANSACTIONS) - 3
+
+
+def test_weekly_counts_and_audit_streams(spark, workdir):
+    from ledgerkit.operators.cleaning import drop_null_rows, null_row_audit
+    from ledgerkit.operators.ledger import classify_transactions
+
+    inputs = _stage(spark, workdir + "/src", BATCHES)
+    streams.run_to_end(
+        streams.weekly_class_counts_stream(streams.transaction_stream(spark, workdir + "/src"), workdir + "/weekly", workdir + "/c1")
+    )
+    streams.run_to_end(
+        streams.null_row_audit_stream(streams.transaction_stream(spark, workdir + "/src"), workdir + "/audit", workdir + "/c2")
+    )
+    weekly = spark.read.parquet(workdir + "/weekly")
+    expected = reports.weekly_class_counts(classify_transactions(drop_null_rows(inputs.transactions)))
+    assert same_rows(weekly, expected.select(*weekly.columns))
+    audit = spark.read.parquet(workdir + "/audit")
+    assert same_rows(audit, null_row_audit({"transactions": inputs.transactions}))
+
+
+def test_delivery_stream_loads_each_file_once(spark, workdir):
+    from ledgerkit.schemas import DELIVERY_LINES_SCHEMA
+    from ledgerkit.sources.ingest import IngestTarget
+    from tests.test_delivery import LINES
+
+    lines = spark.createDataFrame(LINES, DELIVERY_LINES_SCHEMA)
+    for i, name in enumerate(sorted({r[0] for r in LINES})):
+        lines.where(lines.file_name == name).coalesce(1).write.parquet(f"{workdir}/src/arrival={i}")
+    target = IngestTarget(workdir + "/ingest")
+    for checkpoint in ("c1", "c2"):  # the second run sees the same files as new arrivals
+        streams.run_to_end(
+            streams.delivery_ingest_stream(streams.delivery_stream(spark, workdir + "/src"), target, f"{workdir}/{checkpoint}")
+        )
+    loaded = spark.read.parquet(target.target)
+    assert sorted(r["line_no"] for r in loaded.collect()) == [2, 7]
+    assert spark.read.parquet(target.quarantine).count() == 4

@@ -19,7 +19,7 @@ HASH_SLOTS = 1 << 20
 #: A word counts as itself and as its beginnings of these lengths, which inflected forms share.
 STEMS = (4, 5)
 #: Labelled documents that a fit reads at most; the model needs a sample, not the corpus.
-TRAINING_ROWS = 16_000
+TRAINING_ROWS = 8_000
 
 
 def _terms(word: str) -> list[int]:
@@ -59,18 +59,20 @@ class FactorizationMachine:
         if not len(labels) or labels.min() == labels.max():
             rate_of_ones = labels.mean() if len(labels) else 0.0
             return cls(np.zeros(0, np.int32), 20.0 if rate_of_ones else -20.0, np.zeros(0), np.zeros((0, rank)))
-        rows = np.repeat(np.arange(len(terms)), [len(t) for t in terms])
-        flat = np.concatenate(terms)
-        found = np.bincount(flat, minlength=HASH_SLOTS)
-        toxic = np.bincount(flat, labels[rows], minlength=HASH_SLOTS)
+        # Text by text, as the terms of all would take much memory at once.
+        found, toxic = np.zeros(HASH_SLOTS, np.float32), np.zeros(HASH_SLOTS, np.float32)
+        for held, label in zip(terms, labels):
+            found[held] += 1
+            toxic[held] += label
         share = labels.mean()
         surprise = (toxic - share * found) ** 2 / (share * (1 - share) * found + 5)
         slots = np.sort(np.argsort(-surprise, kind="stable")[:features]).astype(np.int32)
         place = np.full(HASH_SLOTS, -1, np.int32)
         place[slots] = np.arange(len(slots))
-        used = place[flat] >= 0
         x = np.zeros((len(terms), len(slots)), np.float32)
-        x[rows[used], place[flat[used]]] = 1
+        for row, held in enumerate(terms):
+            at = place[held]
+            x[row, at[at >= 0]] = 1
 
         random = np.random.default_rng(seed)
         params = {

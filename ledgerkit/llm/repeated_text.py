@@ -21,11 +21,11 @@ from ledgerkit.llm.common import saved
 #: Bytes of an anchor.
 PART = 50
 #: Bytes of text that are hashed at once; a longer document is taken whole.
-BATCH_BYTES = 1 << 20
+BATCH_BYTES = 1 << 18
 #: An anchor with more different segments than this is settled by hashes of its suffixes, which no single task gathers.
 MOST_SEGMENTS = 2000
 #: Bytes of segments that a task sorts at once; all segments of an anchor stay together.
-SORT_BYTES = 1 << 20
+SORT_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
 _LETTERS = np.random.default_rng(5).integers(0, 1 << 64, 256, dtype=np.uint64)
@@ -112,7 +112,8 @@ def _segments(batch: pd.DataFrame, length: int) -> pd.DataFrame:
 
 def _all_segments(length: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _small(batches):
+            batch = batch.copy()
             batch["raw"] = [t.encode("utf-8", "surrogatepass") for t in batch.pop("text")]
             sizes = batch["raw"].map(len).to_numpy()
             batch, sizes = batch[sizes >= length], sizes[sizes >= length]
@@ -242,9 +243,16 @@ def without_repeated_text(docs: DataFrame, length: int = 200) -> DataFrame:
     )
 
 
+def _small(batches: Iterator[pd.DataFrame], rows: int = 1000) -> Iterator[pd.DataFrame]:
+    """Batches of fewer rows, as each row's text is copied."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.iloc[at : at + rows]
+
+
 def _cut_out(length: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _small(batches):
             rows = []
             for key, tag, text, wanted in zip(batch["key"], batch["tag"], batch["text"], batch["wanted"]):
                 raw = text.encode("utf-8", "surrogatepass")
@@ -321,7 +329,7 @@ def _suffix_hashes(length: int):
 
 def _removed(length: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _small(batches):
             rows = []
             for doc_id, text, spans in zip(batch["doc_id"], batch["text"], batch["spans"]):
                 raw = text.encode("utf-8", "surrogatepass")

@@ -58,7 +58,9 @@ def null_row_audit(tables: dict[str, DataFrame]) -> DataFrame:
 def log_null_row_audit(audit_rows, logger: logging.Logger = log) -> None:
     """Log collected :func:`null_row_audit` rows the way the job reports them."""
     for row in audit_rows:
-        logger.info(
+        # Rejected rows are worth a warning, which is seen without any logging set-up.
+        logger.log(
+            logging.WARNING if row["rejected_rows"] else logging.INFO,
             "dataset %s: %d rows, %d rejected for missing values, %d kept",
             row["dataset"], row["total_rows"], row["rejected_rows"], row["kept_rows"],
         )

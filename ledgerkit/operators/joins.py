@@ -1,27 +1,18 @@
-"""Declarative joins: the generic join operator and a skew-aware equi-join.
+"""The generic join: two tables, column comparisons combined with AND, any Spark join type.
 
-``join_tables`` joins two tables on a list of column comparisons combined with
-AND, with any Spark join type, and projects parent columns then child columns.
-The physical strategy is left to Catalyst and AQE; a broadcast is forced only on
-request, and then only after a row-count check proves the side small.
-
-``skew_safe_join`` is the equi-join used on the big transaction side: keys that
-alone hold more rows than an average shuffle partition are spread over several
-salt buckets, and only the matching rows of the other side are replicated.
+The physical strategy is left to Catalyst, and skewed keys to adaptive execution,
+which splits their partitions at run time (``spark.sql.adaptive.skewJoin.enabled``,
+on by default; keep it on for these joins).
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from ledgerkit.session import shuffle_partitions
-
 # Comparison operators accepted in join conditions, mapped to Column methods.
 _COMPARISONS = {
     "==": lambda a, b: a == b,
@@ -55,9 +46,6 @@ _JOIN_TYPES = {
     "leftanti": "left_anti",
 }
 
-# Largest row count a forced broadcast accepts unless the caller gives another bound.
-DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
-
 
 def _normalise_conditions(conditions) -> list[tuple[str, str, str]]:
     out = []
@@ -73,7 +61,7 @@ def _normalise_conditions(conditions) -> list[tuple[str, str, str]]:
                 continue
             out.append((parent, op, child))
     if not out:
-        raise ValueError("No valid join condition")
+        raise ValueError(f"a join needs at least one comparison with an operator; got {list(conditions)!r}")
     for _, op, _ in out:
         if op not in _COMPARISONS:
             raise ValueError(f"unsupported join operator {op!r}; expected one of {sorted(_COMPARISONS)}")
@@ -84,11 +72,6 @@ def _is_star(columns: Sequence[str] | None) -> bool:
     return columns is None or (len(columns) == 1 and columns[0] == "*")
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1`` rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def join_tables(
     parent: DataFrame,
     child: DataFrame,
@@ -96,8 +79,6 @@ def join_tables(
     how: str = "inner",
     parent_columns: Sequence[str] | None = ("*",),
     child_columns: Sequence[str] | None = ("*",),
-    broadcast_child: bool = False,
-    broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
     suffix: str = "_right",
 ) -> DataFrame:
     """Join ``parent`` and ``child`` on AND-ed column comparisons and project parent then child columns.
@@ -108,8 +89,6 @@ def join_tables(
     ``== = != <> < <= > >= <=>``. Column lists are ``["*"]`` for all columns or
     a list of names; a child column whose name is already taken on the parent side
     gets ``suffix``. Semi and anti joins return parent columns only.
-    With ``broadcast_child`` the child is broadcast if it has at most
-    ``broadcast_max_rows`` rows; otherwise Catalyst and AQE choose the strategy.
     """
     join_type = _JOIN_TYPES.get(how.lower())
     if join_type is None:
@@ -120,8 +99,6 @@ def join_tables(
     predicate = reduce(
         and_, [_COMPARISONS[op](F.col(f"parent.{a}"), F.col(f"child.{b}")) for a, op, b in conds]
     )
-    if broadcast_child and fits_broadcast(child, broadcast_max_rows):
-        c = F.broadcast(c)
     joined = p.join(c, predicate, join_type)
 
     p_cols = list(parent.columns) if _is_star(parent_columns) else list(parent_columns)
@@ -139,67 +116,3 @@ def join_tables(
         taken.add(name)
         selected.append(F.col(f"child.{x}").alias(name))
     return joined.select(*selected)
-
-
-def hot_keys(
-    df: DataFrame, key: str, min_share: float | None = None, max_buckets: int | None = None
-) -> dict:
-    """Keys of ``df`` holding more than ``min_share`` of its rows, with a salt bucket count each.
-
-    By default a key is hot when it alone holds more rows than an average shuffle
-    partition. At most ``1 / min_share`` keys can qualify, so the returned mapping
-    has a proven size bound. Costs one aggregate over the key column only.
-    """
-    spark = df.sparkSession
-    parts = shuffle_partitions(spark)
-    share = min_share if min_share is not None else 1.0 / parts
-    buckets_cap = max_buckets if max_buckets is not None else max(2, parts)
-    total = df.count()
-    if total == 0:
-        return {}
-    threshold = max(1, int(total * share))
-    rows = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .count()
-        .where(F.col("count") > threshold)
-        .collect()
-    )
-    return {
-        r[key]: int(min(buckets_cap, max(2, math.ceil(r["count"] / threshold)))) for r in rows
-    }
-
-
-def skew_safe_join(
-    big: DataFrame,
-    small: DataFrame,
-    key: str,
-    how: str = "inner",
-    hot: dict | None = None,
-    salt_columns: Sequence[str] | None = None,
-) -> DataFrame:
-    """Equi-join on ``key`` with hot keys of ``big`` spread over salt buckets.
-
-    ``big`` must be the preserved side (``inner``, ``left``, ``left_semi`` or
-    ``left_anti``): each big row gets one salt, each small row of a hot key is
-    replicated once per salt, so every big row still meets all its partners exactly
-    once. Cold keys keep salt 0 and are joined as usual. ``hot`` maps hot keys to
-    bucket counts (see :func:`hot_keys`); empty or None means a plain join.
-    """
-    join_type = _JOIN_TYPES.get(how.lower())
-    if join_type not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError("skew_safe_join keeps the big side; use inner, left, left_semi or left_anti")
-    if not hot:
-        return big.join(small, key, join_type)
-    buckets = F.create_map(*[x for k, n in hot.items() for x in (F.lit(k), F.lit(n))])
-    n_big = F.try_element_at(buckets, F.col(key))
-    spread = salt_columns or big.columns
-    salted_big = big.withColumn(
-        "_salt",
-        F.when(n_big.isNotNull(), F.pmod(F.xxhash64(*[F.col(c) for c in spread]), n_big)).otherwise(F.lit(0)),
-    )
-    n_small = F.coalesce(F.try_element_at(buckets, F.col(key)), F.lit(1))
-    salted_small = small.withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0).cast("long"), (n_small - 1).cast("long")))
-    )
-    return salted_big.join(salted_small, [key, "_salt"], join_type).drop("_salt")

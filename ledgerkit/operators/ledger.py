@@ -4,7 +4,7 @@ Row-level ledger
     ``transactions ⋈ (accounts ⋈ customers)``. Inner joins are associative, so
     the two dimension tables are joined first (both are small next to the
     transactions) and the transaction side is shuffled once, on ``account_id``,
-    with hot accounts salted.
+    where adaptive execution splits the partitions of hot accounts.
 
 Account-month summary
     Every ledger report is a sum or count over ledger rows grouped by columns of
@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from ledgerkit.functions.amounts import amount_class, cents
 from ledgerkit.functions.dates import parse_date_text, year_month
 from ledgerkit.operators.cleaning import drop_null_rows
-from ledgerkit.operators.joins import hot_keys, skew_safe_join
 from ledgerkit.schemas import TRANSACTION_COLUMNS
 from ledgerkit.sources.tables import BankInputs
 
@@ -77,29 +76,18 @@ def cleaned_profiles(inputs: BankInputs, how: str = "inner") -> DataFrame:
     )
 
 
-def enrich_ledger(
-    parsed_transactions: DataFrame,
-    profiles: DataFrame,
-    how: str = "inner",
-    hot: dict | None = None,
-) -> DataFrame:
+def enrich_ledger(parsed_transactions: DataFrame, profiles: DataFrame, how: str = "inner") -> DataFrame:
     """Transactions joined to account profiles on ``account_id``, columns in ledger order.
 
-    ``how="left"`` keeps transactions without a matching account. ``hot`` names
-    salted accounts (see :func:`ledgerkit.operators.joins.hot_keys`).
+    ``how="left"`` keeps transactions without a matching account.
     """
-    joined = skew_safe_join(
-        parsed_transactions, profiles, "account_id", how, hot=hot,
-        salt_columns=["transaction_id", "transaction_date", "amount"],
-    )
-    return joined.select(*LEDGER_COLUMNS)
+    return parsed_transactions.join(profiles, "account_id", how).select(*LEDGER_COLUMNS)
 
 
-def build_ledger(inputs: BankInputs, how: str = "inner", detect_skew: bool = True) -> DataFrame:
+def build_ledger(inputs: BankInputs, how: str = "inner") -> DataFrame:
     """The ledger from raw inputs: clean all three, parse dates, join (inner by default)."""
     tx = parse_transactions(drop_null_rows(inputs.transactions))
-    hot = hot_keys(inputs.transactions.select("account_id"), "account_id") if detect_skew else None
-    return enrich_ledger(tx, cleaned_profiles(inputs, "left" if how == "left" else "inner"), how, hot)
+    return enrich_ledger(tx, cleaned_profiles(inputs, "left" if how == "left" else "inner"), how)
 
 
 def account_month_totals(parsed_transactions: DataFrame) -> DataFrame:

@@ -6,8 +6,6 @@ checkpoint location, reads the result back, and returns what it found.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -114,56 +112,31 @@ ROWS_PER_MONTH_SQL = report_jobs.CLASSIFIED_TRANSACTIONS_SQL.replace(
 )
 
 
-def append_in_batches(
-    df: DataFrame,
-    batch_key: Column,
-    target_path: str,
-    file_format: str = "parquet",
-    key_name: str = "batch",
-    parallelism: int = 8,
-) -> int:
-    """Append ``df`` to a target table one batch per distinct ``batch_key`` value; nulls last.
-
-    The rows are staged once, partitioned by the key, so each append reads only
-    its own batch. Each batch is appended in append save mode into its own
-    partition folder ``<key_name>=<value>`` of the target: separate folders keep
-    the writers' commit staging apart, so up to ``parallelism`` appends run at
-    once (submitted in key order) and the null batch follows when they are done.
-    The key's distinct values are collected to schedule the batches; use a key with
-    a bounded number of values, such as a calendar day. Returns the batch count.
+def append_in_batches(df: DataFrame, batch_key: Column, target_path: str, file_format: str = "parquet") -> list:
+    """Append ``df`` to a target table, one batch per distinct ``batch_key`` value, in order, nulls last.
+
+    The rows are staged once, partitioned by the key, so each append reads only its own
+    batch. One append follows another; a key with a bounded number of values, such as a
+    calendar day, keeps their number in bounds. Returns the keys in the order appended.
     """
     spark = df.sparkSession
     stage = scratch_path(spark, "batches")
-    df.withColumn("_batch", batch_key).write.mode("error").partitionBy("_batch").parquet(stage)
-    batches = spark.read.parquet(stage).select("_batch").distinct()
-    keys = [r[0] for r in batches.orderBy(F.col("_batch").asc_nulls_last()).collect()]
-    schema = df.schema
-
-    def append(key) -> None:
+    rows = F.xxhash64(*df.columns)
+    df.withColumn("_batch", batch_key).repartitionByRange("_batch", rows).write.partitionBy("_batch").parquet(stage)
+    keys = [r[0] for r in spark.read.parquet(stage).select("_batch").distinct().orderBy(F.col("_batch").asc_nulls_last()).collect()]
+    for key in keys:
         folder = "__HIVE_DEFAULT_PARTITION__" if key is None else str(key)
-        batch = spark.read.schema(schema).parquet(f"{stage}/_batch={folder}")
-        batch.write.mode("append").format(file_format).save(f"{target_path}/{key_name}={folder}")
-
-    dated = [k for k in keys if k is not None]
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        for done in [pool.submit(append, k) for k in dated]:
-            done.result()
-    if len(dated) < len(keys):
-        append(None)
-    return len(keys)
-
-
-def read_batched_table(spark: SparkSession, target_path: str, schema, file_format: str = "parquet") -> DataFrame:
-    """A table written by :func:`append_in_batches`, with its own columns only."""
-    return spark.read.format(file_format).schema(schema).load(target_path).select(*schema.fieldNames())
+        batch = spark.read.schema(df.schema).parquet(f"{stage}/_batch={folder}")
+        batch.write.mode("append").format(file_format).save(target_path)
+    return keys
 
 
 def append_daily_delivery(spark: SparkSession, base_dir: str) -> DataFrame:
     """Classified transactions appended day by day to an initially absent target; rows per month read back."""
     classified = report_jobs.classified(spark, base_dir)
     target = scratch_path(spark, "daily-append")
-    append_in_batches(classified, F.to_date("transaction_date"), target, key_name="day")
-    back = read_batched_table(spark, target, classified.schema)
+    append_in_batches(classified, F.to_date("transaction_date"), target)
+    back = spark.read.schema(classified.schema).parquet(target)
     return back.groupBy("year_month").agg(F.count(F.lit(1)).alias("rows"))
 
 

@@ -64,7 +64,7 @@ class MonthlyFlowsTable:
         totals = account_month_totals(parse_transactions(drop_null_rows(batch))).withColumn(
             "batch_id", F.lit(batch_id)
         )
-        totals.write.mode("overwrite").options(**_DYNAMIC).partitionBy("year_month", "batch_id").parquet(
+        totals.repartitionByRange("year_month", "account_id").write.mode("overwrite").options(**_DYNAMIC).partitionBy("year_month", "batch_id").parquet(
             self.received_path
         )
         mine = self.spark.read.parquet(self.received_path).where(F.col("batch_id") == batch_id)
@@ -93,6 +93,6 @@ class MonthlyFlowsTable:
             kept = _match_keys(current.where(in_months), touched, "left_anti")
             fresh = fresh.unionByName(kept.select(*FLOW_COLUMNS))
         stage = scratch_path(self.spark, "report-months")
-        fresh.select(*FLOW_COLUMNS).write.partitionBy("year_month").parquet(stage)
+        fresh.select(*FLOW_COLUMNS).repartitionByRange("year_month", "account_id").write.partitionBy("year_month").parquet(stage)
         staged = self.spark.read.parquet(stage).select(*FLOW_COLUMNS)
-        staged.write.mode("overwrite").options(**_DYNAMIC).partitionBy("year_month").parquet(self.report_path)
+        staged.repartitionByRange("year_month", "account_id").write.mode("overwrite").options(**_DYNAMIC).partitionBy("year_month").parquet(self.report_path)

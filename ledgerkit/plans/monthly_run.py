@@ -24,10 +24,12 @@ from __future__ import annotations
 
 import json
 import logging
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
+from pyspark import InheritableThread, StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +48,7 @@ from ledgerkit.plans import reports as report_jobs
 from ledgerkit.plans.exports import export_read_back
 from ledgerkit.schemas import REPORT_COLUMNS, REPORT_TABLES
 from ledgerkit.session import join_path, scratch_path
-from ledgerkit.sources.sinks import export_table, write_table
+from ledgerkit.sources.sinks import export_table
 from ledgerkit.sources.tables import BankInputs, read_bank_inputs
 
 log = logging.getLogger(__name__)
@@ -144,14 +146,18 @@ def run_monthly_report(
     audited = {"accounts": inputs.accounts, "customers": inputs.customers}
     if export("enrichedClassifiedTransaction", classified):
         path, fmt, _ = written["enrichedClassifiedTransaction"]
-        metrics = tx_audit.get
-        log_null_row_audit(
-            [{"dataset": "transactions", "total_rows": metrics["total_rows"],
-              "rejected_rows": metrics["rejected_rows"],
-              "kept_rows": metrics["total_rows"] - metrics["rejected_rows"]}],
-            log,
-        )
-        if fmt in _COLUMNAR:
+        if config.load_mode == "ignore":  # a write that was ignored has observed nothing
+            audited = {"transactions": raw_tx, **audited}
+        else:
+            metrics = tx_audit.get
+            log_null_row_audit(
+                [{"dataset": "transactions", "total_rows": metrics["total_rows"],
+                  "rejected_rows": metrics["rejected_rows"],
+                  "kept_rows": metrics["total_rows"] - metrics["rejected_rows"]}],
+                log,
+            )
+        # Only an overwritten table holds this run's rows and no others.
+        if fmt in _COLUMNAR and config.load_mode == "overwrite":
             classified_source = spark.read.format(fmt).load(path)
     else:
         # No classified write carried the observed counts: count the transactions directly.
@@ -161,9 +167,6 @@ def run_monthly_report(
     persisted = []
     try:
         if not set(wanted) <= {"enrichedClassifiedTransaction"}:
-            if classified_source is classified:
-                classified_source = classified.persist(StorageLevel.MEMORY_AND_DISK)
-                persisted.append(classified_source)
             summary = ledger_summary(
                 account_month_totals(classified_source), cleaned_profiles(inputs)
             ).persist(StorageLevel.MEMORY_AND_DISK)
@@ -176,7 +179,10 @@ def run_monthly_report(
             weekly = reports.weekly_class_counts_with_max(classified_source).persist(StorageLevel.MEMORY_AND_DISK)
             persisted.append(weekly)
             export("enrichedTransactionCountPerWeek", weekly)
-            weekly.groupBy("classifies").agg(F.max("max_amount").alias("max_trans_amount")).show()
+            try:
+                weekly.groupBy("classifies").agg(F.max("max_amount").alias("max_trans_amount")).show()
+            except Exception as e:  # what failed to export is named at the end, not hidden by this
+                log.error("the largest amounts could not be shown: %s", e)
     finally:
         for df in persisted:
             df.unpersist()
@@ -235,20 +241,43 @@ def export_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(out, "output string, rows bigint, columns_ok boolean, same boolean")
 
 
-def rerun_after_stop(spark: SparkSession, base_dir: str) -> DataFrame:
-    """A run stopped part-way, then re-run in overwrite mode, against one uninterrupted run.
+def stop_after_first_table(spark: SparkSession, config: ReportRunConfig) -> ReportRunError:
+    """Start a run and cancel its jobs once its first table is there; returns the error it ended with."""
+    tag, ended = f"monthly-run-{uuid.uuid4().hex}", []
 
-    The stopped run writes the first three tables only and leaves a partial file
-    in the fourth table's folder, as a writer killed mid-task would.
-    """
+    def run() -> None:
+        spark.sparkContext.addJobTag(tag)
+        try:
+            run_monthly_report(spark, config)
+        except Exception as e:
+            ended.append(e)
+
+    first = join_path(config.target_path, "enrichedClassifiedTransaction")
+    worker = InheritableThread(target=run)
+    worker.start()
+    started = False
+    while worker.is_alive():
+        if not started:
+            try:
+                started = bool(spark.read.format(config.fallback_type or config.target_type).load(first).columns)
+            except AnalysisException:
+                pass
+        if started:
+            spark.sparkContext.cancelJobsWithTag(tag)
+        worker.join(0.05)
+    if not ended:
+        raise RuntimeError("the run ended before it could be stopped")
+    return ended[0]
+
+
+def rerun_after_stop(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A run cancelled while it writes, then re-run in overwrite mode, against one uninterrupted run."""
     clean_target = scratch_path(spark, "rerun-uninterrupted")
     run_monthly_report(spark, ReportRunConfig(source_path=base_dir, target_path=clean_target)).collect()
 
-    target = scratch_path(spark, "rerun")
-    config = ReportRunConfig(source_path=base_dir, target_path=target)
-    run_monthly_report(spark, config, outputs=REPORT_TABLES[:3]).collect()
-    partial = report_jobs.monthly_withdrawals(spark, base_dir).limit(10)
-    write_table(partial, target, REPORT_TABLES[3], "parquet", "append")
+    config = ReportRunConfig(source_path=base_dir, target_path=scratch_path(spark, "rerun"))
+    target = config.target_path
+    log.warning("the first run was stopped: %s", stop_after_first_table(spark, config))
     run = run_monthly_report(spark, config).collect()
 
     out = []
@@ -280,7 +309,8 @@ def report_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
         return df.agg(F.count(F.lit(1)).cast("double").alias("v"))
 
     def total(df: DataFrame, c: str) -> DataFrame:
-        return df.agg(F.round(F.sum(c), 2).cast("double").alias("v"))
+        # Whole cents, as sums of doubles depend on their order.
+        return df.agg((F.sum(F.round(F.col(c) * 100).cast("decimal(38,0)")) / 100).cast("double").alias("v"))
 
     def plus(a: DataFrame, b: DataFrame) -> DataFrame:
         return a.unionByName(b).agg(F.sum("v").alias("v"))

@@ -20,8 +20,8 @@ from ledgerkit.plans.sql_parts import (
     present_double,
     present_text,
 )
-from ledgerkit.schemas import INPUT_COLUMNS
-from ledgerkit.sources.tables import read_bank_inputs, read_input
+from ledgerkit.schemas import INPUT_COLUMNS, INPUT_TABLES
+from ledgerkit.sources.tables import read_bank_inputs, read_input, read_table, table_path
 
 _TX_KEPT = (
     f"transaction_id IS NOT NULL AND {present_text('account_id')} AND {present_text('transaction_date')} "
@@ -63,8 +63,11 @@ REJECTED_ROWS_SQL = f"SELECT * FROM bank_transactions WHERE NOT ({_TX_KEPT})"
 
 
 def null_row_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows and rejected rows per input table, as the job logs them."""
-    return cleaning.null_row_audit(read_bank_inputs(spark, base_dir).as_dict())
+    """Rows and rejected rows per input table; the counts are logged too."""
+    audit = cleaning.null_row_audit(read_bank_inputs(spark, base_dir).as_dict())
+    rows = audit.collect()  # one for each input table
+    cleaning.log_null_row_audit(rows)
+    return spark.createDataFrame(rows, audit.schema)
 
 
 NULL_ROW_AUDIT_SQL = f"""
@@ -117,8 +120,9 @@ MISSING_VALUE_PROFILE_SQL = "\nUNION ALL\n".join(
 
 
 def input_schema_check(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Whether each input has rows and exactly the expected columns in order."""
-    return quality.table_check(read_bank_inputs(spark, base_dir).as_dict(), INPUT_COLUMNS)
+    """Whether each input has rows and exactly the expected columns in order, as stored in its files."""
+    stored = {name: read_table(spark, table_path(base_dir, table)) for name, table in INPUT_TABLES.items()}
+    return quality.table_check(stored, INPUT_COLUMNS)
 
 
 INPUT_SCHEMA_CHECK_SQL = """

@@ -2,7 +2,7 @@
 
 The ledger reports run on the account-month summary (transactions aggregated
 before the join), the classification reports on the cleaned, unjoined
-transactions, and the row-level ledger jobs on the salted ledger join.
+transactions, and the row-level ledger jobs on the ledger join.
 Each job's reference SQL (DuckDB) sits beside it.
 """
 
@@ -30,9 +30,18 @@ from ledgerkit.plans.sql_parts import (
     week_calendar,
     week_iso_diff,
 )
+from ledgerkit.session import scratch_path
+from ledgerkit.sources.sinks import export_table, read_table_back, write_table
 from ledgerkit.sources.tables import read_bank_inputs, read_input
 
 
+def exported(df: DataFrame, name: str) -> DataFrame:
+    """``df`` exported as report table ``name`` under a fresh folder and read back: Delta, or else Parquet."""
+    spark = df.sparkSession
+    written = export_table(df, scratch_path(spark, "reports"), name, "delta", "overwrite", "parquet")
+    return read_table_back(spark, written.path, written.format)
+
+
 def classified(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned, unjoined transactions with parsed date, year_month and amount class."""
     return classify_transactions(drop_null_rows(read_input(spark, base_dir, "transactions")))
@@ -67,7 +76,7 @@ LEFT JOIN clean_cust c ON a.customer_id = c.customer_id
 
 def monthly_withdrawals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Total withdrawn per account and month (table totalWithdrawal)."""
-    return reports.monthly_withdrawals(summary(spark, base_dir))
+    return exported(reports.monthly_withdrawals(summary(spark, base_dir)), "totalWithdrawal")
 
 
 MONTHLY_WITHDRAWALS_SQL = LEDGER_CTES + f"""
@@ -78,7 +87,7 @@ FROM ledger WHERE transaction_type = 'withdrawal' GROUP BY account_id, year_mont
 
 def monthly_deposits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Total deposited per account and month (table totalWithDeposit)."""
-    return reports.monthly_deposits(summary(spark, base_dir))
+    return exported(reports.monthly_deposits(summary(spark, base_dir)), "totalWithDeposit")
 
 
 MONTHLY_DEPOSITS_SQL = LEDGER_CTES + f"""
@@ -102,7 +111,7 @@ FROM ledger WHERE transaction_type IN ('deposit', 'withdrawal') GROUP BY account
 
 def monthly_balance_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
     """Balances per account type and month, an account counted once per transaction (table totalBalance)."""
-    return reports.monthly_balance_by_type(summary(spark, base_dir))
+    return exported(reports.monthly_balance_by_type(summary(spark, base_dir)), "totalBalance")
 
 
 MONTHLY_BALANCE_BY_TYPE_SQL = LEDGER_CTES + f"""
@@ -143,7 +152,7 @@ SELECT 'right_only' AS side, * FROM (SELECT * FROM by_account EXCEPT ALL SELECT
 
 def avg_amount_per_customer(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean transaction amount per customer (table avgTransactionAmount)."""
-    return reports.avg_amount_per_customer(summary(spark, base_dir))
+    return exported(reports.avg_amount_per_customer(summary(spark, base_dir)), "avgTransactionAmount")
 
 
 AVG_AMOUNT_PER_CUSTOMER_SQL = LEDGER_CTES + f"""
@@ -182,7 +191,7 @@ FROM ledger WHERE transaction_type IN ('deposit', 'withdrawal') GROUP BY account
 
 def classified_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned transactions with parsed date, month and amount class (table enrichedClassifiedTransaction)."""
-    return classified(spark, base_dir)
+    return exported(classified(spark, base_dir), "enrichedClassifiedTransaction")
 
 
 CLASSIFIED_TRANSACTIONS_SQL = CLASSIFIED_CTES + " SELECT * FROM classified"
@@ -190,7 +199,7 @@ CLASSIFIED_TRANSACTIONS_SQL = CLASSIFIED_CTES + " SELECT * FROM classified"
 
 def weekly_class_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Classified transactions per month, calendar week of month and class (table enrichedTransactionCountPerWeek)."""
-    return reports.weekly_class_counts(classified(spark, base_dir), "calendar")
+    return exported(reports.weekly_class_counts(classified(spark, base_dir), "calendar"), "enrichedTransactionCountPerWeek")
 
 
 WEEKLY_CLASS_COUNTS_SQL = CLASSIFIED_CTES + f"""
@@ -226,7 +235,10 @@ FROM (SELECT DISTINCT CAST(transaction_date AS DATE) AS day FROM classified WHER
 
 def max_amount_per_class(spark: SparkSession, base_dir: str) -> DataFrame:
     """Largest amount per amount class, as the job shows on the console."""
-    return reports.max_amount_per_class(classified(spark, base_dir))
+    largest = reports.max_amount_per_class(classified(spark, base_dir))
+    largest = read_table_back(spark, write_table(largest, scratch_path(spark, "largest"), "maxAmountPerClass"))
+    largest.show()
+    return largest
 
 
 MAX_AMOUNT_PER_CLASS_SQL = CLASSIFIED_CTES + """
@@ -274,8 +286,7 @@ def enrich_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned, parsed transactions joined to cleaned accounts: the first of the two ledger joins.
 
     Built with the generic join operator: parent columns, then the account's
-    customer_id, account_type and balance. The accounts are broadcast only if a
-    row count proves them small; beyond that bound the join is left to Catalyst.
+    customer_id, account_type and balance.
     """
     inputs = read_bank_inputs(spark, base_dir)
     tx = parse_transactions(drop_null_rows(inputs.transactions))
@@ -286,7 +297,6 @@ def enrich_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
         "inner",
         ["*"],
         ["customer_id", "account_type", "balance"],
-        broadcast_child=True,
     )
 
 

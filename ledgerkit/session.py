@@ -16,14 +16,21 @@ from pyspark.sql import SparkSession
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
+def is_local(master: str) -> bool:
+    """Whether driver and executors are one process, and so share their folders."""
+    return master == "local" or master.startswith("local[")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     Read from ``spark.checkpoint.dir`` or the SparkContext's checkpoint folder;
-    only when the session names neither (a local test session) a fresh folder is
-    made and registered as the checkpoint folder.
+    only when a local session names neither, a fresh folder is made and registered as
+    the checkpoint folder. On a cluster, executors would not see it: that is an error.
     """
     root = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
+    if not root and not is_local(spark.sparkContext.master):
+        raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that the driver and all executors share")
     if not root:
         # ``spark.checkpoint.dir`` is a core setting that a running session cannot
         # change, so the fresh folder is registered with the SparkContext instead.
@@ -40,12 +47,3 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def join_path(base: str, name: str) -> str:
     """``base`` plus ``name`` with exactly one separator."""
     return f"{base.rstrip('/')}/{name}"
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle partition count, the unit used to judge key skew."""
-    value = spark.conf.get("spark.sql.shuffle.partitions", "200")
-    try:
-        return max(1, int(value))
-    except ValueError:
-        return 200

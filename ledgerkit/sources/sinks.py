@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
@@ -54,6 +55,9 @@ class ExportResult:
 
 
 def _writer(df: DataFrame, file_format: str, mode: str, partition_by: Sequence[str] | None):
+    if partition_by:
+        # Each partition's rows meet in few files, and a large partition is still split.
+        df = df.repartitionByRange(*partition_by, F.xxhash64(*df.columns))
     w = df.write.mode(mode).format(file_format)
     if file_format == "csv":
         w = w.options(**CSV_WRITE_OPTIONS)

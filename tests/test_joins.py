@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerkit.operators.joins import hot_keys, join_tables, skew_safe_join
+from ledgerkit.operators.joins import join_tables
 
 
 @pytest.fixture
@@ -60,32 +60,9 @@ def test_projection_and_suffix(sides):
     assert chosen.columns == ["id", "tag"]
 
 
-def test_forced_broadcast_only_when_small(sides):
-    p, c = sides
-    plan = join_tables(p, c, [("key", "==", "key")], broadcast_child=True)._jdf.queryExecution().executedPlan().toString()
-    assert "Broadcast" in plan
-    big = join_tables(p, c, [("key", "==", "key")], broadcast_child=True, broadcast_max_rows=2)
-    assert big.count() == 3
-
-
-def test_skew_safe_join_equals_plain_join(spark):
-    # Made-up rows: one key carries most of the big side.
-    big = spark.range(0, 2000).select(
-        F.when(F.col("id") % 10 < 8, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 37).cast("string"))).alias("key"),
-        F.col("id"),
-    )
-    small = spark.createDataFrame(
-        [("hot", 1), ("hot", 2)] + [(f"k{i}", i) for i in range(30)], "key string, v int"
-    )
-    hot = hot_keys(big, "key", min_share=0.1)
-    assert list(hot) == ["hot"] and hot["hot"] >= 2
-    for how in ("inner", "left", "left_semi", "left_anti"):
-        salted = skew_safe_join(big, small, "key", how, hot=hot)
-        plain = big.join(small, "key", how)
-        assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0, how
-
-
-def test_hot_key_count_is_bounded(spark):
-    df = spark.range(0, 1000).select((F.col("id") % 50).cast("string").alias("key"))
-    assert len(hot_keys(df, "key", min_share=0.01)) <= 100
-    assert hot_keys(df, "key", min_share=0.5) == {}
+def test_dominant_account_keeps_all_its_rows(spark):
+    # Made-up rows: one account holds 900 of 1,000 transactions and is delivered twice.
+    big = spark.range(1000).select(F.when(F.col("id") < 900, "hot").otherwise("cold").alias("key"), "id")
+    small = spark.createDataFrame([("hot", 1), ("hot", 2), ("cold", 3)], "key string, v int")
+    rows = join_tables(big, small, [("key", "==", "key")], child_columns=["v"]).groupBy("v").count().collect()
+    assert {r["v"]: r["count"] for r in rows} == {1: 900, 2: 900, 3: 100}

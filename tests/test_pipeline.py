@@ -1,10 +1,18 @@
 import json
+from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerkit.operators.quality import same_rows
 from ledgerkit.plans.incremental import MonthlyFlowsTable
-from ledgerkit.plans.monthly_run import ReportRunConfig, ReportRunError, run_monthly_report
+from ledgerkit.plans.monthly_run import (
+    ReportRunConfig, ReportRunError, run_monthly_report, stop_after_first_table,
+)
+from ledgerkit.plans.exports import append_in_batches
+from ledgerkit.plans.quality import input_schema_check, null_row_audit
+from ledgerkit.plans.reports import max_amount_per_class
+from ledgerkit.session import is_local
 from ledgerkit.operators import reports
 from ledgerkit.operators.ledger import build_ledger_summary, cleaned_profiles
 from ledgerkit.schemas import REPORT_COLUMNS, REPORT_TABLES
@@ -24,7 +32,7 @@ def test_run_writes_six_tables_and_reruns_identically(spark, workdir):
     first = {r["output"]: r for r in run_monthly_report(spark, config).collect()}
     assert list(first) == REPORT_TABLES
     assert first["totalWithdrawal"]["rows"] == 2 and first["enrichedClassifiedTransaction"]["rows"] == 7
-    assert all(r["format"] != "delta" or r["format"] == "delta" for r in first.values())
+    assert {r["format"] for r in first.values()} <= {"delta", "parquet"}
     snapshot = {n: spark.read.parquet(f"{workdir}/out/{n}").collect() for n in REPORT_TABLES}
     for name in REPORT_TABLES:
         assert spark.read.parquet(f"{workdir}/out/{name}").columns == REPORT_COLUMNS[name]
@@ -66,3 +74,55 @@ def test_run_reads_csv_inputs(spark, workdir):
     config = ReportRunConfig(source_path=source, source_type="csv", target_path=workdir + "/out")
     rows = {r["output"]: r["rows"] for r in run_monthly_report(spark, config).collect()}
     assert rows["totalWithdrawal"] == 2 and rows["enrichedClassifiedTransaction"] == 7
+
+
+def test_appended_runs_repeat_every_total_unchanged(spark, workdir):
+    config = _config(write_inputs(bank_inputs(spark), workdir + "/in"), workdir + "/out", loadMode="append")
+    run_monthly_report(spark, config).collect()
+    once = {n: spark.read.parquet(f"{workdir}/out/{n}").collect() for n in REPORT_TABLES}
+    run_monthly_report(spark, config).collect()
+    for name, rows in once.items():
+        both = spark.read.parquet(f"{workdir}/out/{name}")
+        assert same_rows(both, spark.createDataFrame(rows + rows, both.schema)), name
+
+
+def test_ignored_run_changes_nothing(spark, workdir):
+    config = _config(write_inputs(bank_inputs(spark), workdir + "/in"), workdir + "/out", loadMode="ignore")
+    first = run_monthly_report(spark, config).collect()
+    assert run_monthly_report(spark, config).collect() == first
+
+
+def test_stopped_run_fails_and_a_second_one_completes(spark, workdir):
+    config = _config(write_inputs(bank_inputs(spark), workdir + "/in"), workdir + "/out")
+    assert isinstance(stop_after_first_table(spark, config), Exception)
+    assert [r["output"] for r in run_monthly_report(spark, config).collect()] == REPORT_TABLES
+
+
+def test_appends_follow_the_order_of_days(spark, workdir):
+    days = spark.createDataFrame([("2024-01-02", 1), (None, 2), ("2024-01-01", 3), ("2024-01-02", 4)], "day string, n int")
+    assert append_in_batches(days, F.to_date("day"), workdir + "/days") == [date(2024, 1, 1), date(2024, 1, 2), None]
+    assert same_rows(spark.read.parquet(workdir + "/days"), days)
+
+
+@pytest.mark.parametrize("columns", [["account_id", "customer_id", "account_type"],
+                                     ["account_id", "customer_id", "account_type", "balance", "more"],
+                                     ["customer_id", "account_id", "account_type", "balance"]])
+def test_schema_check_finds_wrong_columns(spark, workdir, columns):
+    inputs = bank_inputs(spark)
+    source = write_inputs(inputs, workdir + "/in")
+    inputs.accounts.withColumn("more", F.lit(1)).select(*columns).write.mode("overwrite").parquet(source + "/bank_accounts.parquet")
+    ok = {r["dataset"]: r["columns_ok"] for r in input_schema_check(spark, source).collect()}
+    assert ok == {"transactions": True, "accounts": False, "customers": True}
+
+
+def test_audit_is_logged_and_maxima_are_shown(spark, workdir, caplog, capsys):
+    source = write_inputs(bank_inputs(spark), workdir + "/in")
+    null_row_audit(spark, source)
+    assert "dataset transactions" in caplog.text and "rejected" in caplog.text
+    max_amount_per_class(spark, source)
+    assert "max_trans_amount" in capsys.readouterr().out
+
+
+def test_cluster_without_shared_folder_is_an_error():
+    assert is_local("local") and is_local("local[4]")
+    assert not is_local("local-cluster[3,2,1024]") and not is_local("yarn")

@@ -194,3 +194,29 @@ def unparseable_dates(clean_transactions: DataFrame, clean_customers: DataFrame)
         F.col("join_date").alias("date_text"),
     )
     return tx.unionByName(cu)
+
+
+def late_row_profile(feed: DataFrame, days: int = 30) -> DataFrame:
+    """Per month of receipt: cleaned rows, those more than ``days`` days behind the newest date so far, and the most days behind.
+
+    ``feed`` has ``received_at``, ``arrival_id`` and ``transaction_date``; rows come in the order
+    of the first two. The newest date so far is kept by day of receipt: the newest of all
+    earlier days, from a table of one row a day, then the newest within the row's own day.
+    """
+    rows = feed.where(~row_has_missing(feed)).select(
+        "received_at", "arrival_id", F.to_date("received_at").alias("received_on"),
+        F.to_date(parse_date_text("transaction_date")).alias("day"),
+    )
+    earlier = rows.groupBy("received_on").agg(F.max("day").alias("newest")).selectExpr(
+        "received_on",
+        "max(newest) OVER (ORDER BY received_on ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_before",
+    )
+    behind = rows.join(earlier, "received_on").selectExpr(
+        "date_format(received_at, 'yyyy-MM') AS delivery_month",
+        "datediff(greatest(newest_before, max(day) OVER (PARTITION BY received_on ORDER BY received_at, arrival_id"
+        " ROWS UNBOUNDED PRECEDING)), day) AS days_late",
+    )
+    return behind.groupBy("delivery_month").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("days_late") > days).alias("late_rows"),
+        F.max("days_late").alias("max_days_late"),
+    )

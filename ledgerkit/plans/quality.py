@@ -267,3 +267,19 @@ def approx_heavy_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accounts holding a large share of the classified transactions."""
     return approx.heavy_accounts(classify_transactions(_clean(spark, base_dir, "transactions")))
 
+
+def late_row_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far transactions of the live feed arrive behind the newest date seen, to size the streams' late-data window."""
+    return quality.late_row_profile(read_table(spark, table_path(base_dir, "transaction_feed")))
+
+
+LATE_ROW_PROFILE_SQL = f"""
+WITH f AS (
+  SELECT received_at, arrival_id, CAST({parsed_date('transaction_date')} AS DATE) AS day
+  FROM transaction_feed WHERE arrival_id IS NOT NULL AND received_at IS NOT NULL AND {_TX_KEPT}
+),
+r AS (SELECT *, max(day) OVER (ORDER BY received_at, arrival_id ROWS UNBOUNDED PRECEDING) - day AS days_late FROM f)
+SELECT strftime(received_at, '%Y-%m') AS delivery_month, count(*) AS rows,
+       count(*) FILTER (days_late > 30) AS late_rows, max(days_late) AS max_days_late
+FROM r GROUP BY ALL
+"""

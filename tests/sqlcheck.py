@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-BANK_TABLES = ("bank_transactions", "bank_accounts", "bank_customers", "delivery_lines")
+BANK_TABLES = ("bank_transactions", "bank_accounts", "bank_customers", "delivery_lines", "transaction_feed")
 
 
 def duckdb_rows(sf_dir: str, sql: str):

@@ -23,7 +23,7 @@ PART = 50
 #: Bytes of text that are hashed at once; a longer document is taken whole.
 BATCH_BYTES = 1 << 18
 #: An anchor with more different segments than this is settled by hashes of its suffixes, which no single task gathers.
-MOST_SEGMENTS = 2000
+MOST_SEGMENTS = 300
 #: Bytes of segments that a task sorts at once; all segments of an anchor stay together.
 SORT_BYTES = 1 << 18
 

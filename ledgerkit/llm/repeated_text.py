@@ -22,8 +22,10 @@ from ledgerkit.llm.common import saved
 PART = 50
 #: Bytes of text that are hashed at once; a longer document is taken whole.
 BATCH_BYTES = 1 << 18
-#: An anchor with more different segments than this is settled by hashes of its suffixes, which no single task gathers.
+#: An anchor with more different segments than this is settled by longer shared parts, so that no single task gathers it.
 MOST_SEGMENTS = 300
+#: How many neighbouring suffixes of such an anchor are compared at once, pass by pass.
+STRIPS = (48, 12, 3, 1)
 #: Bytes of segments that a task sorts at once; all segments of an anchor stay together.
 SORT_BYTES = 1 << 18
 
@@ -123,14 +125,8 @@ def _all_segments(length: int):
     return run
 
 
-def repeated_suffixes(texts: list[bytes], groups: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Text and place of each suffix whose first ``length`` bytes also begin another suffix of its group.
-
-    The texts of a group are segments with one anchor. Suffixes are equal only if the anchor
-    lies equally far from them, so each distance is a bucket. The buckets are merge-sorted
-    together, bottom up; a comparison takes a binary search over prefix hashes. Then equal
-    suffixes are neighbours, and their bytes are compared to rule out collisions.
-    """
+def _suffixes(texts: list[bytes], length: int):
+    """All suffixes of segments: the joined texts hashed, where each text begins, and per suffix its text, place and distance to its anchor."""
     hashed = HashedBytes(b"".join(texts))
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     begins = np.cumsum(sizes) - sizes
@@ -138,11 +134,21 @@ def repeated_suffixes(texts: list[bytes], groups: np.ndarray, length: int) -> tu
     text = np.repeat(np.arange(len(texts)), counts)
     suffix = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + begins[text]
     parts = hashed.parts(PART)
-    anchor = np.array([parts[b : b + length - PART + 1].min() for b in begins], np.uint64)
+    anchor = np.array([parts[b : b + size - PART + 1].min() for b, size in zip(begins, sizes)], np.uint64)
     owner = np.repeat(np.arange(len(texts)), sizes)[: len(parts)]
     places = np.where(parts == anchor[owner], np.arange(len(parts)), len(parts))
-    distance = np.minimum.accumulate(places[::-1])[::-1][suffix] - suffix
+    return hashed, begins, text, suffix, np.minimum.accumulate(places[::-1])[::-1][suffix] - suffix
+
+
+def repeated_suffixes(texts: list[bytes], groups: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Text and place of each suffix whose first ``length`` bytes also begin another suffix of its group.
 
+    The texts of a group are segments with one anchor. Suffixes are equal only if the anchor
+    lies equally far from them, so each distance is a bucket. The buckets are merge-sorted
+    together, bottom up; a comparison takes a binary search over prefix hashes. Then equal
+    suffixes are neighbours, and their bytes are compared to rule out collisions.
+    """
+    hashed, begins, text, suffix, distance = _suffixes(texts, length)
     order = np.lexsort((distance, groups[text]))
     text, suffix, distance, group = text[order], suffix[order], distance[order], groups[text][order]
     bucket = np.concatenate(([0], np.cumsum((distance[1:] != distance[:-1]) | (group[1:] != group[:-1]))))
@@ -231,13 +237,9 @@ def without_repeated_text(docs: DataFrame, length: int = 200) -> DataFrame:
         texts_of(open_ones.where(F.col("kinds") <= MOST_SEGMENTS))
         .repartition("anchor").sortWithinPartitions("anchor").mapInPandas(_sorted(length), "key long, tag long, at long")
     )
-    hashes = texts_of(open_ones.where(F.col("kinds") > MOST_SEGMENTS)).mapInPandas(
-        _suffix_hashes(length), "first long, second long, key long, tag long, at long"
-    )
-    common = hashes.groupBy("first", "second").agg(F.count("*").alias("rows")).where("rows > 1").drop("rows")
-    hashed_ones = hashes.join(common, ["first", "second"]).select("key", "tag", "at")
+    split_ones = _repeated_strips(texts_of(open_ones.where(F.col("kinds") > MOST_SEGMENTS)), length)
 
-    spans = whole.union(sorted_ones).union(hashed_ones).groupBy("key", "tag").agg(F.collect_list("at").alias("spans"))
+    spans = whole.union(sorted_ones).union(split_ones).groupBy("key", "tag").agg(F.collect_list("at").alias("spans"))
     return keyed.join(spans, ["key", "tag"], "left").select("doc_id", "text", "spans").mapInPandas(
         _removed(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
@@ -304,24 +306,55 @@ def _runs(key: np.ndarray, tag: np.ndarray, begin: np.ndarray, text: np.ndarray,
     return pd.DataFrame({"key": key[text[first]], "tag": tag[text[first]], "at": (begin[text[first]] + place[first] << 32) + many})
 
 
-def _suffix_hashes(length: int):
-    """Two independent hashes of the first bytes of every suffix of a segment."""
+def _repeated_strips(segments: DataFrame, length: int) -> DataFrame:
+    """Repeated suffixes ``(key, tag, at)`` of segments whose anchors are too frequent for one task.
+
+    A strip is a run of suffixes whose distances to the anchor lie in one range. Equal
+    strips are repeated throughout, and one of them stands for all from then on. A strip whose
+    core, the part that all its suffixes hold, occurs nowhere else holds no repeated suffix.
+    Only the others are cut into narrower strips, down to single suffixes.
+    """
+    found = None
+    for width in STRIPS:
+        strips = saved(
+            segments.mapInPandas(_strips(width, length), "first long, second long, key long, tag long, at long, raw binary")
+            .withColumn("content", F.xxhash64("raw")).withColumn("row", F.xxhash64("key", "tag", "at")),
+            "strips",
+        )
+        contents = strips.groupBy("first", "second", "content").agg(F.count("*").alias("copies"), F.min("row").alias("one"))
+        kinds = contents.groupBy("first", "second").agg(F.count("*").alias("kinds"))
+        shared = contents.join(kinds, ["first", "second"]).where("copies > 1 OR kinds > 1")
+        known = saved(strips.join(shared, ["first", "second", "content"]), "known_strips")
+        repeated = known.where("copies > 1").select("key", "tag", "at")
+        found = found.union(repeated) if found else repeated
+        segments = known.where("kinds > 1 AND row = one").select("key", "tag", "at", "raw")
+    return found
+
+
+def _strips(width: int, length: int):
+    """Cut segments into strips of at most ``width`` suffixes, with two independent hashes of each strip's core."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.iloc[at : at + 500]
-                sizes = part["raw"].map(len).to_numpy()
-                hashed, turned = HashedBytes(b"".join(part["raw"])), HashedBytes(b"".join(part["raw"])[::-1])
-                count = sizes - length + 1
-                text = np.repeat(np.arange(len(part)), count)
-                place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-                start = place + (np.cumsum(sizes) - sizes)[text]
+        for batch in _small(batches, 500):
+            raws = batch["raw"].tolist()
+            hashed, begins, text, suffix, distance = _suffixes(raws, length)
+            turned, size = HashedBytes(b"".join(raws)[::-1]), len(hashed.raw)
+            strip = distance // width
+            new = (text[1:] != text[:-1]) | (strip[1:] != strip[:-1]) | (distance[1:] > distance[:-1])
+            first = np.append(0, np.flatnonzero(new) + 1)
+            count = np.diff(np.append(first, len(suffix)))
+            core = suffix[first] + distance[first] - strip[first] * width
+            core_size = length + 1 - width
+            whole = hashed.raw.tobytes()
+            for at in range(0, len(first), 10_000):
+                some = slice(at, at + 10_000)
+                begin, many, owner = suffix[first[some]], count[some], text[first[some]]
                 yield pd.DataFrame({
-                    "first": hashed.part(start, length).view(np.int64),
-                    "second": turned.part(sizes.sum() - start - length, length).view(np.int64),
-                    "key": part["key"].to_numpy()[text], "tag": part["tag"].to_numpy()[text],
-                    "at": ((part["at"].to_numpy() >> 32)[text] + place << 32) + 1,
+                    "first": hashed.part(core[some], core_size).view(np.int64),
+                    "second": turned.part(size - core[some] - core_size, core_size).view(np.int64),
+                    "key": batch["key"].to_numpy()[owner], "tag": batch["tag"].to_numpy()[owner],
+                    "at": ((batch["at"].to_numpy() >> 32)[owner] + begin - begins[owner] << 32) + many,
+                    "raw": [whole[b : b + n + length - 1] for b, n in zip(begin.tolist(), many.tolist())],
                 })
 
     return run

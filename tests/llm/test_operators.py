@@ -45,7 +45,7 @@ def docs(spark, texts):
 
 @pytest.mark.parametrize("most", [2000, 0])
 def test_repeated_text_is_removed_to_the_byte(docs, texts, monkeypatch, most):
-    monkeypatch.setattr(repeated_text, "MOST_SEGMENTS", most)  # 0: all by hashes
+    monkeypatch.setattr(repeated_text, "MOST_SEGMENTS", most)  # 0: all by longer shared parts
     length, raws = 80, [(t or "").encode() for t in [*texts, texts[4], texts[4]]]
     seen = {}
     for raw in raws:

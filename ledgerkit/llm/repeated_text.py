@@ -312,27 +312,32 @@ def _repeated_strips(segments: DataFrame, length: int) -> DataFrame:
     A strip is a run of suffixes whose distances to the anchor lie in one range. Equal
     strips are repeated throughout, and one of them stands for all from then on. A strip whose
     core, the part that all its suffixes hold, occurs nowhere else holds no repeated suffix.
-    Only the others are cut into narrower strips, down to single suffixes.
+    Only the others are cut into narrower strips, down to single suffixes. Strips that are
+    equal within a batch, as in periodic text, are settled before the shuffle.
     """
     found = None
     for width in STRIPS:
-        strips = saved(
+        cut = saved(
             segments.mapInPandas(_strips(width, length), "first long, second long, key long, tag long, at long, raw binary")
             .withColumn("content", F.xxhash64("raw")).withColumn("row", F.xxhash64("key", "tag", "at")),
             "strips",
         )
+        strips = cut.where("raw IS NOT NULL")
         contents = strips.groupBy("first", "second", "content").agg(F.count("*").alias("copies"), F.min("row").alias("one"))
         kinds = contents.groupBy("first", "second").agg(F.count("*").alias("kinds"))
         shared = contents.join(kinds, ["first", "second"]).where("copies > 1 OR kinds > 1")
         known = saved(strips.join(shared, ["first", "second", "content"]), "known_strips")
-        repeated = known.where("copies > 1").select("key", "tag", "at")
+        repeated = known.where("copies > 1").select("key", "tag", "at").union(cut.where("raw IS NULL").select("key", "tag", "at"))
         found = found.union(repeated) if found else repeated
         segments = known.where("kinds > 1 AND row = one").select("key", "tag", "at", "raw")
     return found
 
 
 def _strips(width: int, length: int):
-    """Cut segments into strips of at most ``width`` suffixes, with two independent hashes of each strip's core."""
+    """Cut segments into strips of at most ``width`` suffixes, with two independent hashes of each strip's core.
+
+    Of strips that are equal within a batch, one is returned, and all of them as spans without ``raw``.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in _small(batches, 500):
@@ -343,12 +348,22 @@ def _strips(width: int, length: int):
             new = (text[1:] != text[:-1]) | (strip[1:] != strip[:-1]) | (distance[1:] > distance[:-1])
             first = np.append(0, np.flatnonzero(new) + 1)
             count = np.diff(np.append(first, len(suffix)))
-            core = suffix[first] + distance[first] - strip[first] * width
+            starts, span = suffix[first], count + length - 1
+            equal = pd.DataFrame({"a": hashed.part(starts, span), "b": turned.part(size - starts - span, span)})
+            again = np.repeat(equal.duplicated(keep=False).to_numpy(), count)
+            settled = _runs(
+                batch["key"].to_numpy(), batch["tag"].to_numpy(), batch["at"].to_numpy() >> 32,
+                text[again], suffix[again] - begins[text[again]],
+            )
+            yield settled.assign(first=0, second=0, raw=None)
+            fresh = ~equal.duplicated().to_numpy()
+            kept, count = first[fresh], count[fresh]
+            core = suffix[kept] + distance[kept] - strip[kept] * width
             core_size = length + 1 - width
             whole = hashed.raw.tobytes()
-            for at in range(0, len(first), 10_000):
+            for at in range(0, len(kept), 10_000):
                 some = slice(at, at + 10_000)
-                begin, many, owner = suffix[first[some]], count[some], text[first[some]]
+                begin, many, owner = suffix[kept[some]], count[some], text[kept[some]]
                 yield pd.DataFrame({
                     "first": hashed.part(core[some], core_size).view(np.int64),
                     "second": turned.part(size - core[some] - core_size, core_size).view(np.int64),

@@ -16,12 +16,17 @@ def _is_float(dtype: DataType) -> bool:
     return isinstance(dtype, (DoubleType, FloatType))
 
 
+def column_named(name: str) -> Column:
+    """The column of exactly this name, dots and backticks included."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def is_missing(name: str, dtype: DataType, markers=MISSING_MARKERS) -> Column:
     """True when the value is null, a NaN (floating columns) or exactly a marker text (string columns).
 
     Never null itself, so it can be negated safely.
     """
-    c = F.col(name)
+    c = column_named(name)
     if _is_float(dtype):
         return c.isNull() | F.isnan(c)
     if isinstance(dtype, StringType) and markers:

@@ -12,9 +12,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType
+from pyspark.sql.types import DecimalType, DoubleType, FloatType, StringType
 
-from ledgerkit.functions.missing import is_missing, nan_to_null_column, row_has_missing
+from ledgerkit.functions.missing import column_named, is_missing, nan_to_null_column, row_has_missing
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +34,18 @@ def rejected_rows(df: DataFrame) -> DataFrame:
     return df.filter(row_has_missing(df))
 
 
+def missing_columns(df: DataFrame) -> DataFrame:
+    """``(row_id, missing_columns)`` per row: the first column as text and the names of the missing columns, in order."""
+    first = df.schema.fields[0]
+    row_id = column_named(first.name).cast("string")
+    if isinstance(first.dataType, (DecimalType, DoubleType, FloatType)):  # whole numbers in plain digits
+        number = column_named(first.name)
+        whole = number.try_cast("decimal(38,0)")
+        row_id = F.when(whole == number, whole.cast("string")).otherwise(row_id)
+    names = F.array(*(F.when(is_missing(f.name, f.dataType), F.lit(f.name)) for f in df.schema.fields))
+    return df.select(row_id.alias("row_id"), F.array_compact(names).alias("missing_columns"))
+
+
 def null_row_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per dataset: total_rows, rejected_rows, kept_rows.
 

@@ -5,7 +5,10 @@ Reference SQL (DuckDB) for each job sits beside it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerkit.operators import approx, cleaning, quality
 from ledgerkit.operators.cleaning import drop_null_rows
@@ -21,6 +24,7 @@ from ledgerkit.plans.sql_parts import (
     present_text,
 )
 from ledgerkit.schemas import INPUT_COLUMNS, INPUT_TABLES
+from ledgerkit.session import join_path, scratch_path
 from ledgerkit.sources.tables import read_bank_inputs, read_input, read_table, table_path
 
 _TX_KEPT = (
@@ -80,6 +84,56 @@ SELECT 'customers', count(*), count(*) FILTER (NOT ({_CUST_KEPT})), count(*) FIL
 """
 
 
+def clean_tables(tables: dict[str, DataFrame], target: str) -> DataFrame:
+    """Clean any tables by dataset name; returns ``(dataset, row_id, missing_columns)`` per rejected row.
+
+    Kept rows go to ``<target>/<dataset>/kept`` and rejected ones, unchanged, to
+    ``<target>/<dataset>/rejected``, as Parquet. Row counts ride on the writes and are logged.
+    """
+    reports = []
+    for name, df in tables.items():
+        counts = {}
+        for part, rows in (("kept", drop_null_rows(df)), ("rejected", cleaning.rejected_rows(df))):
+            seen = Observation(f"{part} rows of {name}")
+            rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(join_path(target, f"{name}/{part}"))
+            counts[f"{part}_rows"] = seen.get["rows"]
+        cleaning.log_null_row_audit([{"dataset": name, "total_rows": sum(counts.values()), **counts}])
+        rejected = df.sparkSession.read.schema(df.schema).parquet(join_path(target, f"{name}/rejected"))
+        reports.append(cleaning.missing_columns(rejected).select(F.lit(name).alias("dataset"), "row_id", "missing_columns"))
+    return reduce(DataFrame.union, reports)
+
+
+def input_cleaning_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All input tables cleaned into kept and rejected rows; returns why each rejected row was rejected."""
+    return clean_tables(read_bank_inputs(spark, base_dir).as_dict(), scratch_path(spark, "cleaned-inputs"))
+
+
+INPUT_CLEANING_RUN_SQL = f"""
+SELECT * FROM (
+    SELECT 'transactions' AS dataset, CAST(transaction_id AS VARCHAR) AS row_id, [x FOR x IN [
+        CASE WHEN transaction_id IS NULL THEN 'transaction_id' END,
+        CASE WHEN NOT ({present_text('account_id')}) THEN 'account_id' END,
+        CASE WHEN NOT ({present_text('transaction_date')}) THEN 'transaction_date' END,
+        CASE WHEN NOT ({present_double('amount')}) THEN 'amount' END,
+        CASE WHEN NOT ({present_text('transaction_type')}) THEN 'transaction_type' END] IF x IS NOT NULL] AS missing_columns
+    FROM bank_transactions
+    UNION ALL
+    SELECT 'accounts', account_id, [x FOR x IN [
+        CASE WHEN NOT ({present_text('account_id')}) THEN 'account_id' END,
+        CASE WHEN NOT ({present_text('customer_id')}) THEN 'customer_id' END,
+        CASE WHEN NOT ({present_text('account_type')}) THEN 'account_type' END,
+        CASE WHEN NOT ({present_double('balance')}) THEN 'balance' END] IF x IS NOT NULL]
+    FROM bank_accounts
+    UNION ALL
+    SELECT 'customers', customer_id, [x FOR x IN [
+        CASE WHEN NOT ({present_text('customer_id')}) THEN 'customer_id' END,
+        CASE WHEN NOT ({present_text('customer_name')}) THEN 'customer_name' END,
+        CASE WHEN NOT ({present_text('join_date')}) THEN 'join_date' END] IF x IS NOT NULL]
+    FROM bank_customers
+) WHERE len(missing_columns) > 0
+"""
+
+
 def missing_value_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nulls, NaNs and marker texts per input table and column."""
     return cleaning.missing_value_profile(read_bank_inputs(spark, base_dir).as_dict())

@@ -1,4 +1,5 @@
 from ledgerkit.operators import cleaning
+from ledgerkit.plans import quality
 from ledgerkit.schemas import MISSING_MARKERS, TRANSACTIONS_SCHEMA
 from tests.fixtures import bank_inputs
 
@@ -73,3 +74,17 @@ def test_nan_is_never_silently_high(spark):
     df = spark.createDataFrame([(float("nan"),), (None,)], "amount double")
     got = [r[0] for r in df.select(amount_class("amount")).collect()]
     assert got[0] == "high" and got[1] == "None"  # why cleaning must run first
+
+
+def test_any_tables_are_cleaned_into_kept_and_rejected_rows(spark, workdir, caplog):
+    numbers = spark.createDataFrame([(1e7, None), (2.5, "x"), (float("nan"), "y"), (3.0, "NA"), (3.0, "NA")], "`a.b` double, `c``d` string")
+    single = spark.createDataFrame([("x",), (None,), ("",)], "only string")
+    empty = spark.createDataFrame([], "k long, v string")
+    got = quality.clean_tables({"numbers": numbers, "single": single, "empty": empty}, workdir)
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, [
+        ("numbers", "10000000", ["c`d"]), ("numbers", "NaN", ["a.b"]), ("numbers", "3", ["c`d"]), ("numbers", "3", ["c`d"]),
+        ("single", None, ["only"]), ("single", "", ["only"]),
+    ]))
+    assert [tuple(r) for r in spark.read.parquet(f"{workdir}/numbers/kept").collect()] == [(2.5, "x")]
+    assert spark.read.parquet(f"{workdir}/single/rejected").count() == 2
+    assert "dataset numbers: 5 rows, 4 rejected for missing values, 1 kept" in caplog.text

@@ -65,6 +65,7 @@ class ReportRunConfig:
     target_type: str = "delta"
     fallback_type: str | None = "parquet"
     load_mode: str = "overwrite"
+    source_files: dict[str, str] | None = None
 
     @classmethod
     def from_dict(cls, conf: dict) -> "ReportRunConfig":
@@ -72,6 +73,7 @@ class ReportRunConfig:
         return cls(
             source_path=src["basepath"],
             source_type=src.get("type", "parquet"),
+            source_files=src.get("files"),
             target_path=tgt["basepath"],
             target_type=tgt.get("type", "delta"),
             fallback_type=tgt.get("fallbackType", "parquet"),
@@ -106,7 +108,7 @@ def run_monthly_report(
     unknown = set(wanted) - set(REPORT_TABLES)
     if unknown:
         raise ValueError(f"unknown report tables: {sorted(unknown)}")
-    inputs = inputs or read_bank_inputs(spark, config.source_path, config.source_type)
+    inputs = inputs or read_bank_inputs(spark, config.source_path, config.source_type, config.source_files)
 
     tx_audit = Observation("transactions")
     raw_tx = inputs.transactions
@@ -208,6 +210,28 @@ def monthly_report_run(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_monthly_report(spark, ReportRunConfig.from_dict(json.loads(json.dumps(conf))))
 
 
+#: The figure that each report table is about.
+REPORT_MEASURES = {
+    "totalWithdrawal": "total_withdraw",
+    "totalWithDeposit": "total_deposit",
+    "totalBalance": "total_balance",
+    "avgTransactionAmount": "avg_transaction_amount",
+    "enrichedClassifiedTransaction": "amount",
+    "enrichedTransactionCountPerWeek": "number_of_transactions",
+}
+
+
+def run_with_totals(spark: SparkSession, config: ReportRunConfig) -> DataFrame:
+    """Run the job; per exported table its rows and the total of its measure, to compare runs by."""
+    totals = []
+    for row in run_monthly_report(spark, config).collect():
+        table = spark.read.format(row["format"]).load(join_path(config.target_path, row["output"]))
+        # Decimals add up to the same total in any order.
+        total = table.agg(F.sum(F.col(REPORT_MEASURES[row["output"]]).cast("decimal(38,10)")).cast("double")).first()[0]
+        totals.append((row["output"], row["rows"], total))
+    return spark.createDataFrame(totals, "output string, rows bigint, total double")
+
+
 def report_sources(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     """The query behind each report table, computed directly from the inputs."""
     return {

@@ -68,10 +68,10 @@ def test_run_reads_csv_inputs(spark, workdir):
 
     inputs = bank_inputs(spark)
     source = workdir + "/csv-in"
-    for name, df in (("bank_transactions", inputs.transactions), ("bank_accounts", inputs.accounts),
-                     ("bank_customers", inputs.customers)):
-        write_table(df, source, f"{name}.csv", "csv")
-    config = ReportRunConfig(source_path=source, source_type="csv", target_path=workdir + "/out")
+    files = {name: f"bank_{name}.csv" for name in inputs.as_dict()}
+    for name, df in inputs.as_dict().items():
+        write_table(df, source, files[name], "csv")
+    config = ReportRunConfig(source_path=source, source_type="csv", source_files=files, target_path=workdir + "/out")
     rows = {r["output"]: r["rows"] for r in run_monthly_report(spark, config).collect()}
     assert rows["totalWithdrawal"] == 2 and rows["enrichedClassifiedTransaction"] == 7
 

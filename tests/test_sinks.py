@@ -1,9 +1,11 @@
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ledgerkit.operators.quality import same_rows, table_diff, table_stats
 from ledgerkit.schemas import CUSTOMERS_SCHEMA
 from ledgerkit.sources.sinks import ExportError, export_table, read_table_back, write_table
+from ledgerkit.sources.tables import read_input
 
 # Made-up customer rows with text that is hard to round-trip.
 ODD_CUSTOMERS = [
@@ -60,3 +62,14 @@ def test_table_stats(spark):
     assert (stats["t"]["position"], stats["t"]["nulls"], stats["t"]["min_text"], stats["t"]["max_text"]) == (1, 1, "a", "b")
     assert (stats["n"]["rows"], stats["n"]["min_number"], stats["n"]["max_number"]) == (3, -1.0, 2.5)
     assert stats["n"]["min_text"] is None
+
+
+def test_csv_columns_are_found_by_header(spark, workdir):
+    rows = [("c1", 'Ann "A", B ', "2020-01-02"), ("c2", None, "NA"), ("c3", "", " x")]
+    customers = spark.createDataFrame(rows, CUSTOMERS_SCHEMA).withColumn("extra", F.lit(1))
+    write_table(customers.select("join_date", "extra", "customer_name", "customer_id"), workdir, "people.csv", "csv")
+    back = read_input(spark, workdir, "customers", "csv", "people.csv")
+    assert sorted(map(tuple, back.collect())) == rows
+    write_table(customers.drop("join_date"), workdir, "customers.csv", "csv")
+    with pytest.raises(ValueError, match="customers.csv has no column join_date"):
+        read_input(spark, workdir, "customers", "csv")

@@ -10,26 +10,30 @@ Two tables under one base path, both partitioned by ``year_month``:
     batch is written with dynamic partition overwrite, so replaying a batch
     replaces its own totals instead of adding them twice.
 ``report``
-    The monthly flows, one row per (account_id, year_month).
+    The monthly flows, one row per (account_id, year_month), in versions: a batch adds
+    new versions of the months it touches and overwrites none (see
+    :class:`ledgerkit.sources.versions.VersionedTable`).
 
 Merging a batch recomputes only the account-months its ledger rows touch, from
-the received totals of those months (partition pruning), and rewrites only the
-touched month folders. The new month folders are staged first, because Spark
-cannot overwrite a table it is reading in the same job.
+the received totals of those months (partition pruning).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.types import DoubleType, StringType, StructType
 
 from ledgerkit.operators import reports
 from ledgerkit.operators.cleaning import drop_null_rows
 from ledgerkit.operators.ledger import account_month_totals, ledger_summary, parse_transactions
 from ledgerkit.session import join_path, scratch_path
+from ledgerkit.sources.versions import VersionedTable
 
-FLOW_COLUMNS = ["account_id", "year_month", "total_deposit", "total_withdraw"]
+FLOWS_SCHEMA = (
+    StructType().add("account_id", StringType()).add("year_month", StringType())
+    .add("total_deposit", DoubleType()).add("total_withdraw", DoubleType())
+)
 _DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 
 
@@ -47,17 +51,11 @@ class MonthlyFlowsTable:
         self.spark = spark
         self.profiles = profiles
         self.received_path = join_path(base_path, "received")
-        self.report_path = join_path(base_path, "report")
-
-    def _read(self, path: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(path)
-        except AnalysisException:
-            return None
+        self._report = VersionedTable(spark, join_path(base_path, "report"), FLOWS_SCHEMA, "year_month")
 
     def report(self) -> DataFrame:
         """The report table as it stands, in its column order."""
-        return self.spark.read.parquet(self.report_path).select(*FLOW_COLUMNS)
+        return self._report.rows()
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Receive one batch of raw transactions and merge the account-months it touches."""
@@ -67,7 +65,8 @@ class MonthlyFlowsTable:
         totals.repartitionByRange("year_month", "account_id").write.mode("overwrite").options(**_DYNAMIC).partitionBy("year_month", "batch_id").parquet(
             self.received_path
         )
-        mine = self.spark.read.parquet(self.received_path).where(F.col("batch_id") == batch_id)
+        received_rows = self.spark.read.schema(totals.schema).parquet(self.received_path)
+        mine = received_rows.where(F.col("batch_id") == batch_id)
         touched = mine.join(self.profiles.select("account_id").distinct(), "account_id", "left_semi").select(
             "account_id", "year_month"
         ).distinct()
@@ -81,18 +80,12 @@ class MonthlyFlowsTable:
         in_months = F.col("year_month").isin([m for m in months if m is not None])
         if None in months:
             in_months = in_months | F.col("year_month").isNull()
-        received = self.spark.read.parquet(self.received_path).where(in_months).drop("batch_id")
+        received = received_rows.where(in_months).drop("batch_id")
         affected = _match_keys(received, touched, "left_semi")
         current_totals = affected.groupBy("account_id", "year_month").agg(
             *[F.sum(c).alias(c) for c in ("rows", "amount_cents", "deposit_cents", "withdraw_cents", "flow_rows")]
         )
         fresh = reports.monthly_flows(ledger_summary(current_totals, self.profiles))
 
-        current = self._read(self.report_path)
-        if current is not None:
-            kept = _match_keys(current.where(in_months), touched, "left_anti")
-            fresh = fresh.unionByName(kept.select(*FLOW_COLUMNS))
-        stage = scratch_path(self.spark, "report-months")
-        fresh.select(*FLOW_COLUMNS).repartitionByRange("year_month", "account_id").write.partitionBy("year_month").parquet(stage)
-        staged = self.spark.read.parquet(stage).select(*FLOW_COLUMNS)
-        staged.repartitionByRange("year_month", "account_id").write.mode("overwrite").options(**_DYNAMIC).partitionBy("year_month").parquet(self.report_path)
+        kept = _match_keys(self._report.rows(before_batch=batch_id).where(in_months), touched, "left_anti")
+        self._report.replace(fresh.unionByName(kept), batch_id, "account_id")

@@ -9,6 +9,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
 )
 
 TRANSACTION_COLUMNS = ["transaction_id", "account_id", "transaction_date", "amount", "transaction_type"]
@@ -48,6 +49,11 @@ DELIVERY_LINES_SCHEMA = StructType(
     ]
 )
 
+# Records of the live feed: number and time of receipt, then the transaction.
+TRANSACTION_FEED_SCHEMA = StructType(
+    [StructField("arrival_id", LongType()), StructField("received_at", TimestampNTZType()), *TRANSACTIONS_SCHEMA.fields]
+)
+
 # Input table names as stored, and the dataset names the job logs them under.
 INPUT_TABLES = {
     "transactions": "bank_transactions",

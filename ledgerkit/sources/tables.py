@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ledgerkit.schemas import DELIVERY_LINES_SCHEMA, INPUT_SCHEMAS, INPUT_TABLES
+from ledgerkit.schemas import DELIVERY_LINES_SCHEMA, INPUT_SCHEMAS, INPUT_TABLES, TRANSACTION_FEED_SCHEMA
 from ledgerkit.session import join_path
 from ledgerkit.sources.sinks import CSV_READ_OPTIONS
 
@@ -74,3 +74,8 @@ def read_bank_inputs(
 def read_delivery_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delivered CSV files as one row per physical line: file_name, line_no, line."""
     return read_table(spark, table_path(base_dir, "delivery_lines"), DELIVERY_LINES_SCHEMA)
+
+
+def read_transaction_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records received over the live feed, sent again and corrected ones included."""
+    return read_table(spark, table_path(base_dir, "transaction_feed"), TRANSACTION_FEED_SCHEMA)

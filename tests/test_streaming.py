@@ -1,6 +1,9 @@
 from ledgerkit.operators import reports
 from ledgerkit.operators.ledger import build_ledger_summary, cleaned_profiles
 from ledgerkit.operators.quality import same_rows
+from ledgerkit.plans.current import CurrentTransactions
+from ledgerkit.plans.incremental import MonthlyFlowsTable
+from ledgerkit.schemas import TRANSACTION_FEED_SCHEMA
 from ledgerkit.streaming import reports as streams
 from tests.fixtures import TRANSACTIONS, bank_inputs
 
@@ -24,7 +27,7 @@ def test_stream_flows_equal_batch_flows(spark, workdir):
         streams.transaction_stream(spark, workdir + "/src"), cleaned_profiles(inputs), workdir + "/out", workdir + "/ckpt"
     )
     streams.run_to_end(q)
-    got = spark.read.parquet(workdir + "/out")
+    got = MonthlyFlowsTable(spark, workdir + "/out", cleaned_profiles(inputs)).report()
     assert same_rows(got, reports.monthly_flows(build_ledger_summary(inputs)).select(*got.columns))
 
 
@@ -38,7 +41,7 @@ def test_restarts_neither_lose_nor_double_rows(spark, workdir):
         batches_per_run=1,
     )
     assert starts >= 2
-    got = spark.read.parquet(workdir + "/out")
+    got = MonthlyFlowsTable(spark, workdir + "/out", cleaned_profiles(inputs)).report()
     assert same_rows(got, reports.monthly_flows(build_ledger_summary(inputs)).select(*got.columns))
 
 
@@ -86,3 +89,57 @@ def test_delivery_stream_loads_each_file_once(spark, workdir):
     loaded = spark.read.parquet(target.target)
     assert sorted(r["line_no"] for r in loaded.collect()) == [2, 7]
     assert spark.read.parquet(target.quarantine).count() == 4
+
+
+def test_late_batch_writes_only_its_month(spark, workdir):
+    inputs = bank_inputs(spark)
+    table = MonthlyFlowsTable(spark, workdir + "/flows", cleaned_profiles(inputs))
+    late = inputs.transactions.transaction_id == 4  # booked in 2021-01
+    table.merge(inputs.transactions.where(~late), 0)
+    table.merge(inputs.transactions.where(late), 1)
+    stored = spark.read.parquet(workdir + "/flows/report")
+    assert {str(r["year_month"])[:7] for r in stored.where("batch_id = 1").collect()} == {"2021-01"}
+    assert same_rows(table.report(), reports.monthly_flows(build_ledger_summary(inputs)).select(*table.report().columns))
+
+
+# Made-up feed records: arrival number, time of receipt, transaction.
+FEED = [
+    (1, "2024-03-01 10:00:00", 7, "a1", "2024-03-01", 10.0, "deposit"),
+    (2, "2024-03-02 10:00:00", 7, "a1", "2024-03-01", 12.0, "deposit"),
+    (3, "2024-05-02 10:00:00", 7, "a1", "2024-03-01", None, "deposit"),  # incomplete: changes nothing
+    (4, "2024-03-02 10:00:00", 8, "a1", "2024-03-02", 5.0, "fee"),
+    (5, "2024-03-02 10:00:00", 8, "a1", "2024-03-02", 6.0, "fee"),  # as late as the one before, greater number
+    (6, "2024-04-02 10:00:00", 25, "a2", "2024-03-02", 7.0, "deposit"),
+]
+
+
+def _feed(spark):
+    from datetime import datetime
+
+    return spark.createDataFrame([(a, datetime.fromisoformat(t), *r) for a, t, *r in FEED], TRANSACTION_FEED_SCHEMA)
+
+
+def test_current_transactions_do_not_depend_on_order_or_repeats(spark, workdir):
+    feed = _feed(spark)
+    for i, ids in enumerate([[5, 3], [2, 6], [1, 4], [2, 5]]):
+        feed.where(feed.arrival_id.isin(ids)).coalesce(1).write.parquet(f"{workdir}/src/arrival={i}")
+    streams.run_to_end(
+        streams.current_transactions_stream(streams.feed_stream(spark, workdir + "/src"), workdir + "/out", workdir + "/ckpt", 10)
+    )
+    table = CurrentTransactions(spark, workdir + "/out", 10)
+    expected = [(7, 12.0, 2), (8, 6.0, 5), (25, 7.0, 6)]
+
+    def rows():
+        return sorted((r["transaction_id"], r["amount"], r["arrival_id"]) for r in table.rows().collect())
+
+    assert rows() == expected
+    table.merge(feed.where("arrival_id IN (2, 5)"), 3)  # a batch that runs again
+    assert rows() == expected
+
+
+def test_restated_months_compare_the_close_with_today(spark):
+    from ledgerkit.operators.feed import restated_months
+
+    got = restated_months(_feed(spark), spark.createDataFrame([("a1",), ("a2",), ("a2",)], "account_id string")).collect()
+    # a1 was corrected within its month; a2's record came after the close and counts for both of its account rows.
+    assert [tuple(r) for r in got] == [("a2", "2024-03", None, 14.0, None, None)]

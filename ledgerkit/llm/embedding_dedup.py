@@ -14,7 +14,7 @@ from ledgerkit.llm.common import saved
 from ledgerkit.llm.components import connected_components
 from ledgerkit.llm.vectors import in_blocks, matrix, usable
 
-#: Neighbours that a vector's list keeps, and how many vectors a first comparison holds.
+#: Neighbours that a vector's list keeps of its own component and of all others, and how many vectors a first comparison holds.
 NEIGHBOURS, CHUNK = 10, 256
 #: Random orders in which vectors are first compared with those beside them.
 ORDERS = 4
@@ -22,7 +22,7 @@ ORDERS = 4
 AUDITED, WANTED_RECALL = 200, 0.98
 #: Members of a component that are compared in one block.
 BLOCK = 2048
-_EDGES = "a long, b long, similarity double"
+_EDGES = "a long, b long, similarity double, own boolean"
 
 
 def near_duplicates(vectors: DataFrame, threshold: float = 0.9, most_rounds: int = 8, seed: int = 3) -> DataFrame:
@@ -34,25 +34,35 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.9, most_rounds: int
 
     Equal vectors are joined first and carry their number. A neighbour graph starts from
     vectors that random projections put side by side; then every vector's neighbours are
-    compared with each other, and each keeps the best it has met. An audit compares a
-    sample with all vectors and asks for further rounds until enough links are found.
-    A list full of links is saturated: all that it can lack lies in the same component, so
-    lists grow to the component, which is compared block by block and counted, not listed.
+    compared with each other, and each keeps the best it has met. Links join components
+    after every round. A dense component would fill its members' lists, so each vector also
+    lists the best of other components; that place is free again once those are joined.
+    Rounds go on while they join anything, and after that, ``most_rounds`` at most, until
+    an audit that compares a sample with all vectors finds enough of its links within
+    components. These are then compared block by block and their links counted, not listed.
     """
     numbers = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
     fit = numbers.where(usable(F.col("vector")) & F.exists("vector", lambda x: x != 0))
     same = saved(
         fit.groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vectors"
     )
-    graph = _first_neighbours(same, seed)
     audit = _audit_links(same, threshold)
-    for number in range(most_rounds):
-        graph = _improved(graph, same, seed + number)
-        if _recall(graph, audit, threshold) >= WANTED_RECALL and number:
+    grouped = same.withColumn("root", F.col("id"))
+    graph, number, idle = None, 0, 0
+    while idle < most_rounds:
+        beside = _side_by_side(grouped, seed + number)
+        graph = _improved(_top(graph.union(beside) if graph else beside), grouped, seed + number)
+        links = graph.where(~F.col("own") & (F.col("similarity") >= threshold))
+        joined = _joined(grouped, links)
+        number += 1
+        if joined:
+            grouped, idle = joined, 0
+            graph = _between(graph, grouped).select("a", "b", "similarity", (F.col("root_a") == F.col("root_b")).alias("own"))
+            continue
+        idle += 1
+        if number > 1 and _recall(grouped, audit) >= WANTED_RECALL:
             break
-    links = graph.where(F.col("similarity") >= threshold).select("a", "b").union(audit)
-    roots = connected_components(links)
-    linked = _links_in_components(same.join(roots.withColumnRenamed("node", "id"), "id"), threshold)
+    linked = _links_in_components(_joined(grouped, audit) or grouped, threshold)
     counted = same.select("id", "copies", "vector").join(linked, "id", "left").select(
         "id", "vector", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "id").alias("root")
     )
@@ -72,23 +82,45 @@ def _units(column: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _best(ids: np.ndarray, near: np.ndarray, keep: int) -> pd.DataFrame:
-    """The ``keep`` most similar others of each row, as edges."""
+def _best(ids: np.ndarray, roots: np.ndarray, near: np.ndarray, keep: int) -> pd.DataFrame:
+    """The ``keep`` most similar others of each row, in its own component and outside, as edges."""
     np.fill_diagonal(near, -2)
     keep = min(keep, len(ids) - 1)
-    other = np.argpartition(-near, keep - 1, axis=1)[:, :keep]
     row = np.repeat(np.arange(len(ids)), keep)
-    return pd.DataFrame({"a": ids[row], "b": ids[other.ravel()], "similarity": near[row, other.ravel()]})
+    same_root = roots[:, None] == roots
+    found = []
+    for own in (True, False):
+        allowed = np.where(same_root == own, near, -2)
+        other = np.argpartition(-allowed, keep - 1, axis=1)[:, :keep].ravel()
+        edges = pd.DataFrame({"a": ids[row], "b": ids[other], "similarity": allowed[row, other], "own": own})
+        found.append(edges[edges["similarity"] > -2])
+    return pd.concat(found)
 
 
 def _top(edges: DataFrame) -> DataFrame:
-    """Each vector's list: its ``NEIGHBOURS`` best edges."""
-    ranked = edges.distinct().selectExpr("*", "row_number() OVER (PARTITION BY a ORDER BY similarity DESC, b) AS place")
+    """Each vector's lists: its ``NEIGHBOURS`` best edges within its component, and as many that leave it."""
+    pairs = edges.groupBy("a", "b", "own").agg(F.max("similarity").alias("similarity")).select("a", "b", "similarity", "own")
+    ranked = pairs.selectExpr("*", "row_number() OVER (PARTITION BY a, own ORDER BY similarity DESC, b) AS place")
     return saved(ranked.where(F.col("place") <= NEIGHBOURS).drop("place"), "neighbours")
 
 
-def _first_neighbours(same: DataFrame, seed: int) -> DataFrame:
-    """A graph from ``ORDERS`` random orders: signs of random projections, cut into chunks of equal size."""
+def _between(edges: DataFrame, grouped: DataFrame) -> DataFrame:
+    """``edges`` with the components ``root_a`` and ``root_b`` of their ends."""
+    ends = grouped.select("id", "root")
+    return edges.join(ends.toDF("a", "root_a"), "a").join(ends.toDF("b", "root_b"), "b")
+
+
+def _joined(grouped: DataFrame, links: DataFrame) -> DataFrame | None:
+    """``grouped`` with the components joined that ``links`` lead between; None if there are none."""
+    crossing = saved(_between(links, grouped).where("root_a != root_b").select("root_a", "root_b").distinct(), "crossing")
+    if crossing.isEmpty():
+        return None
+    moved = connected_components(crossing.toDF("a", "b")).toDF("root", "_joined")
+    return saved(grouped.join(moved, "root", "left").select("id", "vector", "copies", F.coalesce("_joined", "root").alias("root")), "grouped")
+
+
+def _side_by_side(grouped: DataFrame, seed: int) -> DataFrame:
+    """Edges from ``ORDERS`` random orders: signs of random projections, cut into chunks of equal size."""
 
     @pandas_udf("array<long>")
     def places(column: pd.Series) -> pd.Series:
@@ -108,14 +140,14 @@ def _first_neighbours(same: DataFrame, seed: int) -> DataFrame:
                 for _, part in chunk.groupby(chunk["vector"].map(len)):
                     if len(part) > 1:
                         units = _units(part["vector"])
-                        yield _best(part["id"].to_numpy(), units @ units.T, NEIGHBOURS)
+                        yield _best(part["id"].to_numpy(), part["root"].to_numpy(), units @ units.T, NEIGHBOURS)
 
-    placed = same.select("id", "vector", F.posexplode(places("vector")).alias("turn", "place"))
+    placed = grouped.select("id", "root", "vector", F.posexplode(places("vector")).alias("turn", "place"))
     ordered = placed.repartitionByRange("turn", "place", "id").sortWithinPartitions("turn", "place", "id")
-    return _top(ordered.select("id", "vector").mapInPandas(compare, _EDGES))
+    return ordered.select("id", "root", "vector").mapInPandas(compare, _EDGES)
 
 
-def _improved(graph: DataFrame, same: DataFrame, seed: int) -> DataFrame:
+def _improved(graph: DataFrame, grouped: DataFrame, seed: int) -> DataFrame:
     """One round: the neighbours of every vector, in both directions, are compared with each other.
 
     A vector that very many have as a neighbour meets them in groups of about 4 * NEIGHBOURS,
@@ -125,8 +157,8 @@ def _improved(graph: DataFrame, same: DataFrame, seed: int) -> DataFrame:
     sizes = both.groupBy("a").agg(F.ceil(F.count("*") / (4 * NEIGHBOURS)).alias("groups"))
     met = (
         both.join(sizes, "a").withColumn("part", F.pmod(F.xxhash64(F.lit(seed), "b"), F.col("groups")))
-        .join(same.select(F.col("id").alias("b"), "vector"), "b")
-        .groupBy("a", "part").agg(F.collect_list(F.struct("b", "vector")).alias("met")).select("met")
+        .join(grouped.select(F.col("id").alias("b"), "root", "vector"), "b")
+        .groupBy("a", "part").agg(F.collect_list(F.struct("b", "root", "vector")).alias("met")).select("met")
     )
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -138,15 +170,14 @@ def _improved(graph: DataFrame, same: DataFrame, seed: int) -> DataFrame:
                     part = [m for m in met if len(m["vector"]) == size]
                     if len(part) > 1:
                         units = _units(pd.Series([m["vector"] for m in part]))
-                        out.append(_best(np.array([m["b"] for m in part]), units @ units.T, 3))
+                        ids, roots = (np.array([m[name] for m in part]) for name in ("b", "root"))
+                        out.append(_best(ids, roots, units @ units.T, 3))
             if out:
-                # Of what this batch found, a vector's list can take only the best.
+                # Of what this batch found, a vector's lists can take only the best.
                 found = pd.concat(out).drop_duplicates(["a", "b"]).sort_values("similarity", ascending=False)
-                yield found.groupby("a").head(NEIGHBOURS)
+                yield found.groupby(["a", "own"]).head(NEIGHBOURS)
 
-    rounded = met.mapInPandas(compare, _EDGES)
-    pairs = graph.union(rounded).groupBy("a", "b").agg(F.max("similarity").alias("similarity"))
-    return _top(pairs)
+    return _top(graph.union(met.mapInPandas(compare, _EDGES)))
 
 
 def _audit_links(same: DataFrame, threshold: float) -> DataFrame:
@@ -164,12 +195,11 @@ def _audit_links(same: DataFrame, threshold: float) -> DataFrame:
     return saved(same.select("id", "vector").mapInPandas(compare, "a long, b long"), "audit")
 
 
-def _recall(graph: DataFrame, audit: DataFrame, threshold: float) -> float:
-    """The share of audited vectors with links whose list holds one."""
-    linked = audit.select("a").distinct()
-    found = graph.where(F.col("similarity") >= threshold).select("a").distinct()
-    wanted = linked.count()
-    return linked.join(found, "a").count() / wanted if wanted else 1.0
+def _recall(grouped: DataFrame, audit: DataFrame) -> float:
+    """The share of audited links that lie within a component."""
+    within = F.avg((F.col("root_a") == F.col("root_b")).cast("double"))
+    share = _between(audit, grouped).agg(within).first()[0]
+    return 1.0 if share is None else share
 
 
 def _links_in_components(members: DataFrame, threshold: float) -> DataFrame:
@@ -179,7 +209,7 @@ def _links_in_components(members: DataFrame, threshold: float) -> DataFrame:
     the counts leave it.
     """
     members = saved(members.select("id", "root", "vector", "copies"), "members")
-    sizes = members.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    sizes = members.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.count("*").alias("size")).where("size > 1")
     dealt = members.join(sizes, "root").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
     blocks = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
     left = dealt.withColumn("other", F.explode(blocks)).select("root", "block", "other", "id", "vector", F.lit(0).alias("copies"), F.lit(True).alias("asks"))

@@ -114,6 +114,18 @@ def test_near_vectors_are_counted_and_joined(spark):
     assert all((got[i]["n_links"], got[i]["component_id"]) == (0, i) for i in range(len(near), len(rows)))
 
 
+def test_dense_groups_of_vectors_are_linked_with_each_other(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "AUDITED", 0)  # the search itself must find the links
+    rng = np.random.default_rng(6)
+    centres = np.eye(16)[[0, 0, 5]] + 0.28 * np.eye(16)[[1, 2, 6]]  # the first two at a cosine of 0.93
+    rows = np.repeat(centres, 30, 0) + 0.01 * rng.normal(size=(90, 16))
+    units = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    links = units @ units.T >= 0.9
+    vectors = spark.createDataFrame([(i, v) for i, v in enumerate(rows.tolist())], "vec_id long, embedding array<double>")
+    got = sorted(map(tuple, embedding_dedup.near_duplicates(vectors).select("vec_id", "n_links", "component_id").collect()))
+    assert got == [(i, links[i].sum() - 1, 0 if i < 60 else 60) for i in range(90)]
+
+
 def test_personal_data_spans_and_masks(spark):
     # Made-up addresses and numbers; the card and account numbers are the usual test values.
     rows = [(0, "mail é𝒳 a@b.com_x@y.org, 1.2.3.4 and 300.1.1.1 or 4111 1111-1111 1111; 4111 1111 1111 1112"),

@@ -309,7 +309,8 @@ def _runs(key: np.ndarray, tag: np.ndarray, begin: np.ndarray, text: np.ndarray,
 def _repeated_strips(segments: DataFrame, length: int) -> DataFrame:
     """Repeated suffixes ``(key, tag, at)`` of segments whose anchors are too frequent for one task.
 
-    A strip is a run of suffixes whose distances to the anchor lie in one range. Equal
+    A strip is a run of suffixes whose distances to the anchor lie in one range. In a run of
+    one character the anchor begins at every place; there the last of these places counts. Equal
     strips are repeated throughout, and one of them stands for all from then on. A strip whose
     core, the part that all its suffixes hold, occurs nowhere else holds no repeated suffix.
     Only the others are cut into narrower strips, down to single suffixes. Strips that are
@@ -344,8 +345,13 @@ def _strips(width: int, length: int):
             raws = batch["raw"].tolist()
             hashed, begins, text, suffix, distance = _suffixes(raws, length)
             turned, size = HashedBytes(b"".join(raws)[::-1]), len(hashed.raw)
+            parts = hashed.parts(PART)
+            ends = np.where(np.append(parts[1:] != parts[:-1], True), np.arange(len(parts)), len(parts))
+            last = np.minimum.accumulate(ends[::-1])[::-1][suffix + distance]
+            distance = np.minimum(last - suffix, length - PART)
             strip = distance // width
-            new = (text[1:] != text[:-1]) | (strip[1:] != strip[:-1]) | (distance[1:] > distance[:-1])
+            # Where the distance does not fall, the suffixes lie in a long run of one character, each a strip of its own.
+            new = (text[1:] != text[:-1]) | (strip[1:] != strip[:-1]) | (distance[1:] >= distance[:-1])
             first = np.append(0, np.flatnonzero(new) + 1)
             count = np.diff(np.append(first, len(suffix)))
             starts, span = suffix[first], count + length - 1

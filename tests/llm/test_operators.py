@@ -34,7 +34,8 @@ def texts():
     edited = _words(2, 80)
     made = [_words(i, 5 + 7 * i) for i in range(3, 20)]
     return [None, "", " \n", "one", shared, shared, _words(30, 20) + shared, shared + _words(31, 20), edited,
-            edited + " x", "same words " * 60, _words(32, 9000), *made]
+            edited + " x", "same words " * 60, _words(32, 9000), *made,
+            *(_words(40 + n, 20) + "-" * n + _words(50 + n, 20) for n in (300, 80, 95))]
 
 
 @pytest.fixture(scope="module")

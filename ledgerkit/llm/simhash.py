@@ -180,16 +180,24 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
 
 
 def one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """The rows of ``docs`` without near duplicates: the least doc_id of each group stays.
+    """The rows of ``docs`` without near duplicates: exactly one row of each group stays.
 
-    If rows repeat a doc_id, one of them stays.
+    It is the one with the least doc_id, nulls last, then with the least hash of its text, so
+    rows without a doc_id and different texts that share one are told apart.
     """
+    text_hash = F.xxhash64("text")
+    prints = saved(
+        docs.select("doc_id", text_hash.alias("text_hash"), fingerprint(docs["text"], shingle_words).alias("fingerprint")), "fingerprints"
+    )
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    least = prints.groupBy("fingerprint").agg(F.min(row).alias("least"))
     kept = (
-        near_duplicates(docs, shingle_words, max_bits)
-        .where("doc_id = component_id")
-        .select(F.col("doc_id").alias("_kept")).distinct()
+        least.join(near_duplicate_classes(prints, max_bits), "fingerprint", "left")
+        .groupBy(F.coalesce("root", "fingerprint")).agg(F.min("least").alias("least"))
+        .select(F.col("least.doc_id").alias("_kept"), F.col("least.text_hash").alias("_text_hash"))
     )
-    numbered = docs.join(kept, docs["doc_id"] == kept["_kept"]).selectExpr(
-        "*", "row_number() OVER (PARTITION BY _kept ORDER BY _kept) AS _copy"
+    # Rows that repeat both the doc_id and the text are all found; one of them stays.
+    numbered = docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]) & (text_hash == kept["_text_hash"])).selectExpr(
+        "*", "row_number() OVER (PARTITION BY _kept, _text_hash ORDER BY _kept) AS _copy"
     )
     return numbered.where("_copy = 1").select(*(numbered[f"`{c}`"] for c in docs.columns))

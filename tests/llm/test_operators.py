@@ -201,6 +201,13 @@ def test_one_document_of_each_group_stays(docs, texts):
     assert len(ids) == len(set(ids)) and 4 in ids and 5 not in ids and 0 in ids and 1 not in ids
 
 
+def test_rows_without_or_with_reused_doc_ids_stay_once_a_group(spark):
+    a, b, c, d, e = (_words(60 + i, 40) for i in range(5))
+    rows = [(None, a), (None, a), (None, b), (7, c), (7, d), (7, d), (None, d), (8, e), (7, e), (None, None), (9, "")]
+    left = simhash.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, left), key=str) == sorted([(None, a), (None, b), (7, c), (7, d), (7, e), (9, "")], key=str)
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(100)] + [(1000, i) for i in range(1001, 1100)] + [(5, 5), (1, 0)]
     rows = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()

@@ -16,12 +16,41 @@ from pyspark.sql import DataFrame
 
 #: Tokens that are packed together; a task holds no more than about this many and one document.
 POOL_TOKENS = 1 << 20
-#: Words whose ids a Python worker remembers.
-KNOWN_WORDS = 600_000
+#: Words that one generation of a Python worker's memory holds; it keeps the newest two.
+KNOWN_WORDS = 400_000
+#: Unknown words that are tokenised as one text.
+LINE_WORDS = 500
+#: What ends the last token of a word in the vocabulary.
+_WORD_END = "</w>"
 #: ASCII signs that a tokenizer splits from the letters before them; the apostrophe binds some letters.
 _SIGNS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
+class _Words(dict):
+    """Ids of words in two generations; ``missing`` lists the words asked for that neither has.
+
+    When the younger generation is full it becomes the older one, and words still in use
+    move on from there, so common words stay known however many rare ones a corpus has.
+    """
+
+    def __init__(self) -> None:
+        self.older: dict[str, bytes] = {}
+        self.missing: list[str] = []
+
+    def __missing__(self, word: str) -> bytes | None:
+        found = self.older.get(word)
+        if found is None:
+            self.missing.append(word)
+        else:
+            self[word] = found
+        return found
+
+    def make_room(self) -> None:
+        if len(self) > KNOWN_WORDS:
+            self.older = dict(self)
+            self.clear()
+
+
 class WordTokenizer:
     """Token ids of whole texts, each distinct word tokenised once.
 
@@ -33,19 +62,31 @@ class WordTokenizer:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks share the cores
         self._tokenizer = Tokenizer.from_file(os.path.expandvars(path))
-        self._known: dict[str, bytes] = {}
+        self._known = _Words()
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self._ends_word[[i for token, i in vocabulary.items() if token.endswith(_WORD_END)]] = True
 
     def ids(self, texts: list[str], end: int) -> list[np.ndarray]:
         """The ids of each text with ``end`` after them."""
-        words = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self._known) > KNOWN_WORDS:
-            self._known.clear()
-        self._learn(set().union(*words).difference(self._known))
-        last = array("I", [end]).tobytes()
-        return [np.frombuffer(b"".join(map(self._known.__getitem__, w)) + last, np.uint32) for w in words]
+        known, last = self._known, array("I", [end]).tobytes()
+        known.make_room()
+        found, gaps = [], []
+        for text in texts:
+            known.missing = []
+            found.append([known[word] for word in text.replace("\n", " ").split(" ")])
+            gaps.append(known.missing)
+        self._learn(set(chain.from_iterable(gaps)))
+        for parts, missing in zip(found, gaps):
+            at = -1
+            for word in missing:
+                at = parts.index(None, at + 1)
+                parts[at] = known[word]
+        return [np.frombuffer(b"".join(parts) + last, np.uint32) for parts in found]
 
     def _learn(self, words: set[str]) -> None:
-        parts = {}
+        """Tokenise words: those of letters alone in lines, and signs at a word's end apart from it."""
+        known, parts = self._known, {}
         for word in words:
             letters = word.rstrip(_SIGNS)
             if letters.isalpha():
@@ -53,11 +94,29 @@ class WordTokenizer:
                 parts[word] = (letters if "\u03a3" in letters else letters.lower(), word[len(letters) :])
             else:
                 parts[word] = (word, "")
-        new = list(set(chain.from_iterable(parts.values())).difference(self._known))
-        for part, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._known[part] = array("I", found.ids).tobytes()
-        for word, (letters, signs) in parts.items():
-            self._known[word] = self._known[letters] + self._known[signs]
+        known.missing = []
+        for part in set(chain.from_iterable(parts.values())):
+            known[part]
+        new = known.missing
+        plain = [part for part in new if part.isalpha()]
+        for at in range(0, len(plain), LINE_WORDS):
+            self._learn_line(plain[at : at + LINE_WORDS])
+        self._learn_each([part for part in new if not part.isalpha()])
+        known.update({word: known[letters] + known[signs] for word, (letters, signs) in parts.items() if letters != word})
+
+    def _learn_line(self, words: list[str]) -> None:
+        """Tokenise words of letters as one text, which takes half the time, and cut its ids at word ends."""
+        ids = np.array(self._tokenizer.encode(" ".join(words), add_special_tokens=False).ids, np.uint32)
+        cuts = [0, *((np.flatnonzero(self._ends_word[ids]) + 1) * ids.itemsize).tolist()]
+        if len(cuts) != len(words) + 1:  # a letter that the tokenizer takes for a sign
+            self._learn_each(words)
+            return
+        line = ids.tobytes()
+        self._known.update({word: line[start:stop] for word, start, stop in zip(words, cuts, cuts[1:])})
+
+    def _learn_each(self, words: list[str]) -> None:
+        for word, found in zip(words, self._tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+            self._known[word] = array("I", found.ids).tobytes()
 
 
 @cache

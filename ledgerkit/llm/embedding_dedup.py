@@ -12,7 +12,7 @@ from pyspark.sql.functions import pandas_udf
 
 from ledgerkit.llm.common import saved
 from ledgerkit.llm.components import connected_components
-from ledgerkit.llm.vectors import in_blocks, matrix, usable
+from ledgerkit.llm.vectors import matrix, usable
 
 #: Neighbours that a vector's list keeps of its own component and of all others, and how many vectors a first comparison holds.
 NEIGHBOURS, CHUNK = 10, 256

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerkit.llm import (
-    embedding_dedup, mixing, packing, pii, quality, repeated_text, sharding, simhash, topk, toxicity,
+    divergence, embedding_dedup, mixing, nearest, packing, pii, quality, repeated_text, sharding, simhash, topk, toxicity,
 )
 from ledgerkit.llm.common import read_table
 from ledgerkit.llm.vectors import usable
@@ -43,6 +43,13 @@ def search_similar_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     return topk.top_k(whole.where("vec_id % 20 = 0"), whole, k=20)
 
 
+def find_nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 10 nearest neighbours of every hundredth vector among all others, with their Euclidean distance."""
+    vectors = read_table(spark, base_dir, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
+    found = nearest.nearest(vectors.where("vec_id % 100 = 0"), vectors, k=10)
+    return found.withColumnRenamed("distance", "score")
+
+
 def link_near_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Links, components and the vector to keep among embeddings with a cosine of 0.9 or more."""
     found = embedding_dedup.near_duplicates(read_table(spark, base_dir, "embeddings"), threshold=0.9)
@@ -105,3 +112,9 @@ def shard_by_size(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def compare_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that mark each, from terms in 10 documents or more."""
+    found = divergence.source_divergence(read_table(spark, base_dir, "documents"), min_docs=10, top_terms=10)
+    return found.select("lang", "source", "part", "item", "value", "rank")

@@ -1,17 +1,17 @@
-"""Exact top-k search by inner product in three phases with one threshold for all blocks."""
+"""Exact top-k search by inner product in three phases with one threshold for all tasks."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerkit.llm.common import saved
-from ledgerkit.llm.vectors import in_blocks, matrix
-
-#: Queries and candidates meet in blocks of about so many rows.
-QUERY_ROWS, CANDIDATE_ROWS = 1024, 8192
+from ledgerkit.llm.vectors import QUERY_ROWS, by_length, kth_scores, matrix, query_rounds
+from ledgerkit.session import scratch_path
 
 
 def top_k(queries: DataFrame, candidates: DataFrame, k: int = 20) -> DataFrame:
@@ -19,64 +19,68 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 20) -> DataFrame:
 
     Both inputs have ``vec_id long`` and ``vector array<long>``. Ties go to the smaller
     vec_id; candidates with the query's own vec_id do not count; all, if fewer than ``k``.
-    Vectors of another length than the query's are not compared. Repeated rows count each.
+    Vectors of another length than the query's are not compared. A repeated query row asks
+    once; repeated candidate rows count each; rows without a vec_id take no part.
 
-    Phase 1: every block of candidates lists its k best scores for each query, as numbers
-    alone. Phase 2: the k-th best of these lists is a safe cutoff, which goes back to all
-    blocks with the queries. Phase 3: the blocks return just the entries at or above it,
-    with exact scores, and the ranks are taken among those. Scores are first estimated in
-    single precision; the cutoff is lowered by the largest error that this can make.
+    The candidates are stored once, and the queries go round them, many at a time.
+    Phase 1: every task lists its k best scores for each query, as numbers alone. Phase 2:
+    the k-th best of these lists is a safe cutoff, which goes back to all tasks. Phase 3:
+    the tasks return just the entries at or above it, with exact scores, and the ranks are
+    taken among those. Scores are first estimated in single precision; the cutoff is
+    lowered by the largest error that this can make.
     """
-    sized = [df.select("vec_id", "vector", F.size("vector").alias("dims")) for df in (queries, candidates)]
-    asked, query_blocks = in_blocks(sized[0], "vec_id", QUERY_ROWS, "query_block")
-    held, blocks = in_blocks(sized[1], "vec_id", CANDIDATE_ROWS, "block")
-    held = saved(held.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))), "candidates")
-    keys = ["query_block", "block", "dims"]
-
-    def asked_everywhere(df: DataFrame) -> DataFrame:
-        return df.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-
-    def local_lists(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
-        if q.empty or c.empty:
-            return pd.DataFrame({"query_id": [], "score": []})
-        scores, error = _estimated(q, c)
-        kept = min(k, scores.shape[1])
-        best = -np.partition(-scores, kept - 1, axis=1)[:, :kept].astype(np.float64) - error[:, None]
-        return pd.DataFrame({"query_id": np.repeat(q["vec_id"].to_numpy(), kept), "score": best.ravel()}).query("score > -inf")
-
-    lists = (
-        asked_everywhere(asked).groupBy(*keys).cogroup(held.groupBy(*keys)).applyInPandas(local_lists, "query_id long, score double")
-    )
-    cutoffs = (
-        lists.selectExpr("query_id", "score", "row_number() OVER (PARTITION BY query_id ORDER BY score DESC) AS place")
-        .where(F.col("place") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("cutoff"))
-    )
-
-    def sufficient(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
-        if q.empty or c.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        scores, error = _estimated(q, c)
-        at, found = np.nonzero(scores + error[:, None] >= q["cutoff"].fillna(-np.inf).to_numpy()[:, None])
-        own = scores[at, found] == -np.inf
-        at, found = at[~own], found[~own]
-        left, right = matrix(q["vector"], np.int64), matrix(c["vector"], np.int64)
-        exact = np.concatenate([
-            np.einsum("ij,ij->i", left[at[i : i + 100_000]], right[found[i : i + 100_000]]) for i in range(0, len(at), 100_000)
-        ] or [np.zeros(0, np.int64)])
-        return pd.DataFrame({"query_id": q["vec_id"].to_numpy()[at], "vec_id": c["vec_id"].to_numpy()[found], "score": exact})
-
-    informed = asked_everywhere(asked.join(cutoffs.distinct(), "vec_id", "left"))
-    entries = informed.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInPandas(sufficient, "query_id long, vec_id long, score long")
+    spark = candidates.sparkSession
+    held = saved(candidates.where("vec_id IS NOT NULL").select("vec_id", "vector"), "candidates")
+    path = scratch_path(spark, "top-k")
+    for asked in query_rounds(queries):
+        _best(asked, held, k).write.mode("append").parquet(path)
+    return spark.read.schema("query_id long, rank int, vec_id long, score long").parquet(path)
+
+
+def _best(asked: pd.DataFrame, held: DataFrame, k: int) -> DataFrame:
+    """The three phases for one round of queries."""
+    parts = {size: (part["vec_id"].to_numpy(), matrix(part["vector"], np.int64)) for size, part in by_length(asked)}
+
+    def local_lists(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best = {size: np.full((len(ids), k), -np.inf) for size, (ids, _) in parts.items()}
+        for size, at, _, scores, error in _estimated(parts, batches):
+            both = np.concatenate([best[size][at], scores - error[:, None]], axis=1)
+            best[size][at] = -np.partition(-both, k - 1, axis=1)[:, :k]
+        for size, (ids, _) in parts.items():
+            yield pd.DataFrame({"query_id": np.repeat(ids, k), "score": best[size].ravel()}).query("score > -inf")
+
+    lists = held.mapInPandas(local_lists, "query_id long, score double")
+    cutoffs = kth_scores(lists, k, {size: ids for size, (ids, _) in parts.items()})
+
+    def sufficient(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for size, at, part, scores, error in _estimated(parts, batches):
+            enough = (scores + error[:, None] >= cutoffs[size][at, None]) & (scores > -np.inf)
+            query, found = np.nonzero(enough)
+            left, right = parts[size][1][at], matrix(part["vector"], np.int64)
+            for some in range(0, len(query), 100_000):
+                q, c = query[some : some + 100_000], found[some : some + 100_000]
+                exact = np.einsum("ij,ij->i", left[q], right[c])
+                yield pd.DataFrame({"query_id": parts[size][0][at][q], "vec_id": part["vec_id"].to_numpy()[c], "score": exact})
+
+    entries = held.mapInPandas(sufficient, "query_id long, vec_id long, score long")
     return entries.selectExpr(
         "query_id", "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank", "vec_id", "score"
     ).where(F.col("rank") <= k)
 
 
-def _estimated(q: pd.DataFrame, c: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Scores in single precision, -inf for a query with itself, and each query's largest possible error."""
-    left, right = matrix(q["vector"], np.float32), matrix(c["vector"], np.float32)
-    scores = left @ right.T
-    scores[q["vec_id"].to_numpy()[:, None] == c["vec_id"].to_numpy()] = -np.inf
-    longest = np.sqrt((right.astype(np.float64) ** 2).sum(1).max())
-    error = (left.shape[1] + 2) * 2.0**-23 * np.sqrt((left.astype(np.float64) ** 2).sum(1)) * longest
-    return scores, error
+def _estimated(parts: dict, batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
+    """Each batch against some queries at a time: vector length, queries, candidates, scores, largest errors.
+
+    Scores are in single precision; a query's score with itself is -inf.
+    """
+    for batch in batches:
+        for size, part in by_length(batch):
+            ids, rows = parts.get(size, ((), None))
+            right = matrix(part["vector"], np.float32)
+            longest = np.sqrt((right.astype(np.float64) ** 2).sum(1).max())
+            for start in range(0, len(ids), QUERY_ROWS):
+                at = slice(start, start + QUERY_ROWS)
+                left = rows[at].astype(np.float64)
+                scores = left.astype(np.float32) @ right.T
+                scores[ids[at, None] == part["vec_id"].to_numpy()] = -np.inf
+                yield size, at, part, scores, (size + 2) * 2.0**-23 * np.sqrt((left**2).sum(1)) * longest

@@ -1,5 +1,7 @@
 """The operators against brute-force versions, on small made-up rows with odd ones among them."""
 
+import functools
+import hashlib
 import os
 import random
 import re
@@ -10,14 +12,19 @@ import xxhash
 from pyspark.sql import functions as F
 
 from ledgerkit.llm import (
-    embedding_dedup, mixing, packing, pii, quality, queries, repeated_text, sharding, simhash, topk, toxicity,
+    conversations, divergence, embedding_dedup, mixing, nearest, packing, pii, quality, queries, repeated_text, sharding, simhash, topk, toxicity,
 )
+from ledgerkit.llm import vectors as vectors_module
 from ledgerkit.llm.components import connected_components
 
 JOBS = [
     queries.remove_repeated_text, queries.mix_sources, queries.search_similar_vectors, queries.link_near_vectors,
     queries.find_personal_data, queries.pack_sequences, queries.score_toxicity, queries.link_near_documents,
-    queries.score_quality, queries.shard_by_size,
+    queries.score_quality, queries.shard_by_size, queries.find_nearest_vectors, queries.compare_sources,
+]
+#: Jobs whose rows are not those of the documents.
+OTHER_ROWS = [
+    queries.pack_sequences, queries.search_similar_vectors, queries.link_near_vectors, queries.find_nearest_vectors, queries.compare_sources,
 ]
 # ``copies`` and ``shard`` clash with names that operators use themselves.
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, copies string, shard string"
@@ -100,6 +107,35 @@ def test_top_k_is_exact_with_ties(spark):
     assert [tuple(r) for r in got] == expected
 
 
+def test_repeated_queries_ask_once_and_rounds_change_nothing(spark, monkeypatch):
+    rows = [(i % 30, [i % 30, 1]) for i in range(60)] + [(None, [5, 5]), (31, [1, 2, 3])]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    distinct = vectors.distinct()
+    whole = topk.top_k(vectors, distinct, 3).collect()
+    assert len(whole) == 90 and {r["vec_id"] for r in whole if r["query_id"] == 3} == {27, 28, 29}
+    monkeypatch.setattr(vectors_module.query_rounds, "__defaults__", (7,))
+    assert sorted(topk.top_k(vectors, distinct, 3).collect()) == sorted(whole)
+
+
+def test_nearest_neighbours_are_found_with_their_true_distance(spark):
+    rng = np.random.default_rng(8)
+    rows = rng.normal(size=(20, 24))[rng.integers(0, 20, 600)] + 0.3 * rng.normal(size=(600, 24))
+    rows[1] = rows[0]
+    odd = [None, [], [0.0] * 24, [float("nan")] * 24, [None] * 24, [1.0, 2.0]]
+    vectors = spark.createDataFrame(list(enumerate([*rows.tolist(), *odd])), "vec_id long, vector array<double>")
+    got = {}
+    for r in nearest.nearest(vectors.where("vec_id % 10 = 0"), vectors, 5).orderBy("query_id", "rank").collect():
+        got.setdefault(r["query_id"], []).append((r["vec_id"], r["distance"]))
+    found = 0
+    assert sorted(got) == list(range(0, 600, 10)) and got[0][0] == (1, 0.0)
+    for query, answers in got.items():
+        distances = np.sqrt(((rows - rows[query]) ** 2).sum(1))
+        assert len(answers) == 5 and all(abs(distances[v] - d) < 1e-12 for v, d in answers)
+        found += len({v for v, _ in answers} & {v for v in np.argsort(distances, kind="stable") if v != query and distances[v] <= answers[-1][1]})
+        found -= 5 * (np.partition(np.delete(distances, query), 4)[4] < answers[-1][1] - 1e-12)
+    assert found >= 0.95 * 5 * len(got)
+
+
 def test_near_vectors_are_counted_and_joined(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(40, 16))
@@ -244,7 +280,7 @@ def test_jobs_take_empty_and_odd_tables(spark, docs, workdir, rows):
         count = job(spark, workdir).count()
         if rows == "none":
             assert count == 0, job.__name__
-        elif job not in (queries.pack_sequences, queries.search_similar_vectors, queries.link_near_vectors):
+        elif job not in OTHER_ROWS:
             assert count == docs.count(), job.__name__
 
 
@@ -258,3 +294,102 @@ def test_base_patterns_match_their_plain_forms(spark, data_dir):
             spans = [(s["start"], s["end"]) for s in found[row["doc_id"]] if s["kind"] == kind]
             every = [m.span() for m in re.finditer(pattern, row["text"] or "")]
             assert set(spans) <= set(every) and (kind != "email" or spans == every)
+
+
+def test_sources_are_compared_as_by_hand(spark, monkeypatch):
+    monkeypatch.setattr(divergence, "BLOCK_CELLS", 40)  # several blocks of terms
+    rng = random.Random(9)
+    words = ["a", "B", "é", "É", "zz", *(f"{a}{b}" for a in "klmnop" for b in "xyzw")]
+    rows = [(" 1-".join(rng.choices(words[i % 7 :], k=i % 40)), [None, "en"][i % 2], ["p", "q", "r", None, "", "s"][i % 6]) for i in range(240)]
+    rows += [(None, "en", "empty"), ("", "xx", "alone"), ("rare word", "yy", "u"), ("rare", "yy", "v")]
+    got = {tuple(r)[:4]: (r["value"], r["rank"]) for r in divergence.source_divergence(spark.createDataFrame(rows, "text string, lang string, source string"), 5, 3).collect()}
+    expected, groups, in_docs = {}, {}, {}
+    for text, lang, source in rows:
+        terms = re.findall("[A-Za-z\u0080-\U0010ffff]+", text or "")
+        terms = [t.lower() if t.isascii() else t for t in terms]
+        uses = groups.setdefault(lang or "", {}).setdefault(source or "", {})
+        for term in terms:
+            uses[term] = uses.get(term, 0) + 1
+        for term in set(terms):
+            in_docs[lang or "", term] = in_docs.get((lang or "", term), 0) + 1
+    for lang, sources in groups.items():
+        kept = [t for (of, t), n in in_docs.items() if of == lang and n >= 5]
+
+        def shares(*uses):
+            counts = {t: sum(u.get(t, 0) for u in uses) for t in kept}
+            return {t: 1 + 10**9 * (n + 2) // (sum(counts.values()) + 2 * len(kept)) for t, n in counts.items()}
+
+        def distance(p, q, t):
+            return (p[t] - q[t]) ** 2 // (p[t] + q[t])
+
+        usual, own = shares(*sources.values()), {s: shares(u) for s, u in sources.items()}
+        for source, p in own.items():
+            pairs = sorted((-sum(distance(p, q, t) for t in kept), other) for other, q in own.items() if other != source)
+            terms = sorted((-distance(p, usual, t), t.encode()) for t in kept if sources[source].get(t) and p[t] > usual[t])[:3]
+            expected |= {(lang, source, "pair", item): (-value, n + 1) for n, (value, item) in enumerate(pairs)}
+            expected |= {(lang, source, "term", item.decode()): (-value, n + 1) for n, (value, item) in enumerate(terms)}
+    assert got == expected
+
+
+def test_empty_quadrants_cost_what_their_terms_would():
+    rng = np.random.default_rng(10)
+    counts = rng.integers(1, 9, (1100, 300)) * (rng.random((1100, 300)) < 0.002)
+    unused = rng.integers(10, 10**6, 1100)
+    shares = np.where(counts > 0, unused[:, None] + 1000 * counts, unused[:, None])
+    seen = 0
+    for first, second, sums in divergence.pair_distances(counts, shares, unused):
+        for a, b in ((0, 0), (3, 7), (-1, -2)):
+            p, q = shares[first][a], shares[second][b]
+            assert sums[a, b] == ((p - q) ** 2 // (p + q)).sum()
+        seen += sums.size
+    assert seen == sum(min(512, 1100 - a) * min(512, 1100 - b) for a in (0, 512, 1024) for b in (0, 512, 1024) if a <= b)
+
+
+def _plain_repair(codes):
+    """The cheapest edits by trying everything, for the codes of a short conversation."""
+    follows = {(0, "s"): 1, (0, "u"): 2, (1, "u"): 2, (2, "a"): 3, (3, "u"): 2}
+
+    @functools.cache
+    def rest(at, state, inserted):
+        options, due = [(0, "")] if at == len(codes) and state in (0, 3) else [], 3 if state == 2 else 2
+        steps = [("I", at, due, 2)] if inserted < 3 else []
+        if at < len(codes):
+            role, fault = codes[at]
+            steps.append(("D", at + 1, state, 3))
+            if fault in ".t":
+                steps.append(("R", at + 1, due, 2 + (fault == "t")))
+                if (state, role) in follows:
+                    steps.append(("K", at + 1, follows[state, role], int(fault == "t")))
+        for letter, on, after, cost in steps:
+            more = rest(on, after, inserted + 1 if letter == "I" else 0)
+            if more:
+                options.append((cost + more[0], letter + more[1]))
+        return min(options, default=None)
+
+    return rest(0, 0, 0)
+
+
+@pytest.mark.parametrize("block", [256, 3])
+def test_cheapest_edits_match_trying_everything(monkeypatch, block):
+    monkeypatch.setattr(conversations, "BLOCK", block)
+    rng = random.Random(11)
+    for size in (*range(12), *[9] * 200):
+        codes = [rng.choice("suuaaax") + rng.choice(".....tbd") for _ in range(size)]
+        assert conversations.cheapest_edits("".join(codes)) == _plain_repair(tuple(codes)), codes
+
+
+def test_conversations_are_repaired(spark):
+    # Made-up turns: sound, faulty in every way, without numbers, and hopeless.
+    rows = [(1, 0, "system", "Be brief."), (1, 1, "user", "Hi?"), (1, 2, "assistant", "Hello.\n "),
+            (2, 5, "user", "One."), (2, 5, "user", "One."), (2, 7, "user", "and"), (2, 8, "assistant", " "),
+            (3, None, None, None), (3, None, "assistant", "Yes!"), (None, 4, "tool", "x.")]
+    ordered = conversations.ordered_turns(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    audits = conversations.audited(ordered)
+    found = {r["conv_id"]: tuple(r)[1:] for r in audits.collect()}
+    assert found == {1: (0, 0, 0, 0, 0, 0, "KKK"), 2: (1, 1, 1, 1, 2, 9, "KDRD"), 3: (0, 1, 0, 0, 1, 5, "DIK"), None: (0, 0, 0, 0, 0, 3, "D")}
+    texts = [tuple(r) for r in conversations.repaired(ordered, audits).orderBy("conv_id", "position").collect()]
+    assert texts == [(1, 0, "system", "Be brief."), (1, 1, "user", "Hi?"), (1, 2, "assistant", "Hello.\n "),
+                     (2, 0, "user", "One."), (2, 1, "assistant", "and"), (3, 0, "user", ""), (3, 1, "assistant", "Yes!")]
+    digests = {r[0]: r[1] for r in conversations.repaired_digests(ordered, audits).collect()}
+    assert digests[3] == hashlib.sha256(b"user:\nassistant:Yes!").hexdigest() and digests[None] == hashlib.sha256(b"").hexdigest()
+    assert conversations.audited(conversations.ordered_turns(ordered.where("false"))).count() == 0

@@ -92,13 +92,18 @@ def _reranked(asked: pd.DataFrame, index: DataFrame, k: int, seed: int) -> DataF
     cutoffs = kth_scores(lists, k, {size: ids for size, (ids, _) in parts.items()})
 
     def true_distances(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = []
         for size, at, part, least, _ in _squared_distances(parts, batches, seed):
             query, found = np.nonzero((-least >= cutoffs[size][at, None]) & (least < np.inf))
             left, right = parts[size][1][at], matrix(part["vector"])
             for some in range(0, len(query), 100_000):
                 q, c = query[some : some + 100_000], found[some : some + 100_000]
                 distance = np.sqrt(((left[q] - right[c]) ** 2).sum(1))
-                yield pd.DataFrame({"query_id": parts[size][0][at][q], "vec_id": part["vec_id"].to_numpy()[c], "distance": distance})
+                held.append(pd.DataFrame({"query_id": parts[size][0][at][q], "vec_id": part["vec_id"].to_numpy()[c], "distance": distance}))
+                if sum(map(len, held)) > 500_000:
+                    held = [_foremost(held, k)]
+        if held:
+            yield _foremost(held, k)
 
     entries = index.mapInPandas(true_distances, "query_id long, vec_id long, distance double")
     return entries.selectExpr(
@@ -106,6 +111,11 @@ def _reranked(asked: pd.DataFrame, index: DataFrame, k: int, seed: int) -> DataF
     ).where(F.col("rank") <= k)
 
 
+def _foremost(found: list[pd.DataFrame], k: int) -> pd.DataFrame:
+    """The ``k`` nearest of each query among what a task has found; no others can be in the result."""
+    return pd.concat(found).sort_values(["query_id", "distance", "vec_id"]).groupby("query_id").head(k)
+
+
 def _squared_distances(parts: dict, batches: Iterator[pd.DataFrame], seed: int) -> Iterator[tuple]:
     """Codes against some queries at a time: vector length, queries, candidates, least and most squared distance.
 

@@ -17,9 +17,10 @@ _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 el
 #: Counts of terms that a task gathers before it passes them on.
 HELD_COUNTS = 400_000
 #: Cells of the group-term matrix that one task prices.
-BLOCK_CELLS = 1 << 18
+BLOCK_CELLS = 1 << 16
 #: Groups and terms of a leaf of the quadtree, and how often leaves are halved from the roots.
 LEAF_GROUPS, LEAF_TERMS, LEVELS = 8, 128, 6
+_CELL = ("source", "term", "count")
 _PRICED = "lang string, source string, part string, item string, value long"
 
 
@@ -60,14 +61,15 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top_terms: int = 10)
     )
     blocks = (
         cells.join(languages.select("lang", "blocks"), "lang").withColumn("block", F.pmod(F.xxhash64("term"), F.col("blocks")))
-        .groupBy("lang", "block").agg(F.collect_list(F.struct("source", "term", "count")).alias("cells"))
+        .groupBy("lang", "block").agg(F.collect_list(F.struct(*_CELL)).alias("cells"))
+        .select("lang", *(F.col("cells")[c].alias(c) for c in _CELL))
     )
-    whole = languages.select("lang", "groups", "kept").join(blocks, "lang", "left").select("lang", "groups", "kept", "cells")
+    whole = languages.select("lang", "groups", "kept").join(blocks, "lang", "left").select("lang", "groups", "kept", *_CELL)
 
     def price(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row in batch.itertuples():
-                for found in _priced(row.groups, row.kept, row.cells, top_terms):
+            for row in batch.rename(columns={"count": "uses"}).itertuples():
+                for found in _priced(row.groups, row.kept, (row.source, row.term, row.uses), top_terms):
                     if len(found):
                         yield found.assign(lang=row.lang)[["lang", "source", "part", "item", "value"]]
 
@@ -114,15 +116,16 @@ def _distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return (p - q) ** 2 // (p + q)
 
 
-def _priced(groups: list, kept: int, cells: list | None, top_terms: int) -> Iterator[pd.DataFrame]:
-    """Summed distances of all pairs of groups over one block of terms, and each group's foremost terms there."""
+def _priced(groups: list, kept: int, cells: tuple, top_terms: int) -> Iterator[pd.DataFrame]:
+    """Summed distances of all pairs of groups over one block of terms, and each group's foremost terms there.
+
+    ``cells`` are the sources, terms and counts of the block's cells; None where a language keeps no term.
+    """
     sources = [g["source"] for g in groups]
-    place = {source: i for i, source in enumerate(sources)}
-    terms = sorted({c["term"] for c in cells}) if cells is not None else []
-    column = {term: i for i, term in enumerate(terms)}
+    used_in, used, uses = cells if cells[0] is not None else ([], [], [])
+    terms, column = np.unique(np.array(used, object), return_inverse=True)
     counts = np.zeros((len(sources), len(terms)), np.int64)
-    for cell in cells if cells is not None else ():
-        counts[place[cell["source"]], column[cell["term"]]] = cell["count"]
+    counts[pd.Index(sources).get_indexer(used_in), column] = uses
     totals = np.array([g["total"] for g in groups], np.int64)
     shares = _shares(counts + 2, np.maximum(totals + 2 * kept, 1)[:, None])
     usual = _shares(counts.sum(0) + 2, np.maximum(totals.sum() + 2 * kept, 1))

@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-import heapq
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerkit.llm.common import running_numbers, saved
 
-#: A text counts as heavy from this share of a shard on; so at most shards * 1000 texts are heavy.
+#: From this share of a shard on, a text is placed by name, as no median could balance it; so at most shards * 1000 are.
 HEAVY_SHARE = 0.001
 #: A text whose copies outweigh a shard is dealt in so many parts.
 GIANT_PARTS = 1000
 #: The order within a node has this many bits, found from the highest down in such steps.
 ORDER_BITS, STEP_BITS = 48, 12
 DIMENSIONS = ("length", "language", "origin")
+_KEY = ("text_hash", "text_crc32", "size")
 
 
 def _axis(value: Column) -> Column:
@@ -30,9 +29,9 @@ def sharded(docs: DataFrame, shards: int = 8) -> DataFrame:
     share a shard, so copies stay together. Their summed weights lie in a space of length,
     language and source. A node that stands for several shards is split along its widest
     dimension at the weighted median (ties by a hash of the text), until each leaf holds
-    one shard's bytes. Heavy texts would blur the medians, so they are dealt out first,
-    largest to the emptiest shard. Only the copies of a text that alone outweighs a shard
-    are spread. ``slot`` numbers a shard's rows from 0 without gaps.
+    one shard's bytes. A heavy text that would push a half over its share goes to the other
+    half, and the next ones that fit fill the gap. Only the copies of a text that alone
+    outweighs a shard are spread. ``slot`` numbers a shard's rows from 0 without gaps.
     """
     text = F.coalesce(docs["text"], F.lit(""))
     rows = saved(
@@ -42,39 +41,37 @@ def sharded(docs: DataFrame, shards: int = 8) -> DataFrame:
         ),
         "sizes",
     )
-    key = ["text_hash", "text_crc32", "size"]
     points = saved(
-        rows.groupBy(*key).agg(
+        rows.groupBy(*_KEY).agg(
             (F.count("*") * F.col("size")).alias("bytes"), F.min("language").alias("language"), F.min("origin").alias("origin")
         ).withColumn("length", F.log2("size") / 64),
         "points",
     )
-    whole = points.agg(F.sum("bytes")).first()[0] or 0
-    target = whole / shards
-    heavy = points.where(F.col("bytes") > HEAVY_SHARE * target)
-    loads = [(0, shard) for shard in range(shards)]
-    dealt, giants = [], []
-    for text_hash, crc, size, weight in heavy.select(*key, "bytes").orderBy(F.desc("bytes"), *key).collect():
-        parts = GIANT_PARTS if weight > target else 1
-        if parts > 1:
-            giants.append(text_hash)
-        for part in range(parts):
-            load, shard = heapq.heappop(loads)
-            heapq.heappush(loads, (load + weight / parts, shard))
-            dealt.append((text_hash, crc, size, part, shard))
-    free = [max(target - load, 0.0) for load, _ in sorted(loads, key=lambda x: x[1])]
-
-    spark = docs.sparkSession
-    fixed = spark.createDataFrame(dealt, "text_hash long, text_crc32 long, size long, part int, shard int")
-    light = points.where(F.col("bytes") <= HEAVY_SHARE * target)
-    placed = light.select(*key, F.lit(0).alias("part"), _tree(light, free).alias("shard")).union(fixed)
-    part = F.when(F.col("text_hash").isin(giants), F.pmod(F.xxhash64("doc_id"), F.lit(GIANT_PARTS)).cast("int")).otherwise(0)
-    joined = rows.withColumn("part", part).join(placed, [*key, "part"]).select("doc_id", "size", "text_crc32", "shard")
+    target = (points.agg(F.sum("bytes")).first()[0] or 0) / shards
+    is_heavy = F.col("bytes") > HEAVY_SHARE * target
+    heavy = [row.asDict() | {"part": 0} for row in points.where(is_heavy).collect()]
+    giants = {h["text_hash"]: h for h in heavy if h["bytes"] > target}
+    part = F.when(F.col("text_hash").isin(list(giants)), F.pmod(F.xxhash64("doc_id"), F.lit(GIANT_PARTS)).cast("int")).otherwise(0)
+    parts = rows.withColumn("part", part)
+    if giants:
+        dealt = parts.where(F.col("text_hash").isin(list(giants))).groupBy("text_hash", "part").agg(F.sum("size").alias("bytes")).collect()
+        heavy = [h for h in heavy if h["text_hash"] not in giants] + [giants[row["text_hash"]] | row.asDict() for row in dealt]
+
+    light = points.where(~is_heavy)
+    shard = split_by_medians(light, heavy, shards)
+    named = docs.sparkSession.createDataFrame(
+        [(*(h[k] for k in _KEY), h["part"], h["node"]) for h in heavy], "text_hash long, text_crc32 long, size long, part int, shard int"
+    )
+    placed = light.select(*_KEY, F.lit(0).alias("part"), shard.alias("shard")).union(named)
+    joined = parts.join(placed, [*_KEY, "part"]).select("doc_id", "size", "text_crc32", "shard")
     return running_numbers(saved(joined, "shards"), "shard", "doc_id", "slot")
 
 
-def _tree(points: DataFrame, free: list[float]) -> Column:
-    """The shard of each point, so that shard i gets about ``free[i]`` bytes."""
+def split_by_medians(light: DataFrame, heavy: list[dict], shards: int) -> Column:
+    """The shard of each point of ``light``; each of ``heavy`` gets its own as ``node``.
+
+    Both have ``text_hash``, ``bytes`` and the ``DIMENSIONS``.
+    """
     cuts: dict[tuple[int, int], tuple[Column, int]] = {}
 
     def node(first: int, last: int) -> Column:
@@ -85,39 +82,45 @@ def _tree(points: DataFrame, free: list[float]) -> Column:
         middle = (first + last) // 2
         return F.when(order < cut, node(first, middle)).otherwise(node(middle, last))
 
-    level = [(0, len(free))]
+    for point in heavy:
+        point["node"] = 0
+    level = [(0, shards)]
     while level := [(a, b) for a, b in level if b - a > 1]:
-        orders = _orders(points.withColumn("node", node(0, len(free))), level)
-        ordered = points.withColumn("node", node(0, len(free))).withColumn(
+        held = light.withColumn("node", node(0, shards))
+        orders = _orders(held, heavy, level)
+        ordered = held.withColumn(
             "order", F.coalesce(*(F.when(F.col("node") == a, orders[a]) for a, _ in level))
         ).where("order IS NOT NULL").select("node", "order", "bytes")
-        for (a, b), cut in zip(level, _medians(ordered, level, free)):
+        for (a, b), cut in zip(level, _medians(ordered, heavy, level)):
             cuts[a, b] = (orders[a], cut)
         level = [half for a, b in level for half in ((a, (a + b) // 2), ((a + b) // 2, b))]
-    return node(0, len(free))
+    return node(0, shards)
 
 
-def _orders(points: DataFrame, level: list[tuple[int, int]]) -> dict[int, Column]:
-    """For each node, the order of its points along its widest dimension, then by text hash."""
-    ends = points.groupBy("node").agg(*(f(d).alias(f"{n}_{d}") for d in DIMENSIONS for n, f in (("min", F.min), ("max", F.max))))
+def _orders(held: DataFrame, heavy: list[dict], level: list[tuple[int, int]]) -> dict[int, Column]:
+    """For each node, the order of its points along its widest dimension, then by text hash; heavy ones get theirs as ``order``."""
+    ends = held.groupBy("node").agg(*(f(d).alias(f"{n}_{d}") for d in DIMENSIONS for n, f in (("min", F.min), ("max", F.max))))
     found = {row["node"]: row for row in ends.collect()}
     orders = {}
     for a, _ in level:
-        row = found.get(a)
-        widths = {d: row[f"max_{d}"] - row[f"min_{d}"] for d in DIMENSIONS} if row else {"length": 0.0}
+        row, mine = found.get(a), [h for h in heavy if h["node"] == a]
+        values = {d: [h[d] for h in mine] + ([row[f"min_{d}"], row[f"max_{d}"]] if row else []) for d in DIMENSIONS}
+        widths = {d: max(v, default=0.0) - min(v, default=0.0) for d, v in values.items()}
         widest = max(widths, key=widths.get)
-        low, width = (row[f"min_{widest}"], widths[widest] or 1.0) if row else (0.0, 1.0)
+        low, width = min(values[widest], default=0.0), widths[widest] or 1.0
         place = F.floor((F.col(widest) - low) / width * 65535).cast("long")
         orders[a] = place * F.lit(1 << 32) + F.pmod("text_hash", F.lit(1 << 32))
+        for h in mine:
+            h["order"] = (int((h[widest] - low) / width * 65535) << 32) + h["text_hash"] % (1 << 32)
     return orders
 
 
-def _medians(ordered: DataFrame, level: list[tuple[int, int]], free: list[float]) -> list[int]:
+def _medians(ordered: DataFrame, heavy: list[dict], level: list[tuple[int, int]]) -> list[int]:
     """For each node, the order below which its left half finds its share of the bytes.
 
     The cut is found from its highest bits down: each step sums the bytes by the next
     ``STEP_BITS`` bits, within the range that is still open, so the driver sees at most
-    2 ** STEP_BITS sums for a node.
+    2 ** STEP_BITS sums for a node. After the first step, heavy points are shared out.
     """
     starts = dict.fromkeys((a for a, _ in level), 0)
     wanted: dict[int, float] = {}
@@ -131,11 +134,10 @@ def _medians(ordered: DataFrame, level: list[tuple[int, int]], free: list[float]
         for a, place, weight in sums.collect():
             bins[a].append((place, weight))
         for a, b in level:
-            middle = (a + b) // 2
+            bins[a].sort()
             if a not in wanted:
-                share = sum(free[a:middle]) / (sum(free[a:b]) or 1.0)
-                wanted[a] = share * sum(w for _, w in bins[a])
-            for place, weight in sorted(bins[a]):
+                wanted[a] = _share_heavy([h for h in heavy if h["node"] == a], bins[a], shift, a, b)
+            for place, weight in bins[a]:
                 starts[a] = place << shift
                 if weight > wanted[a]:
                     break
@@ -143,3 +145,22 @@ def _medians(ordered: DataFrame, level: list[tuple[int, int]], free: list[float]
             else:
                 starts[a] += 1 << shift
     return [starts[a] for a, _ in level]
+
+
+def _share_heavy(heavy: list[dict], bins: list[tuple[int, int]], shift: int, first: int, last: int) -> float:
+    """Give each heavy point its half and return the bytes that light ones must add to the left half.
+
+    In their order, points go left while they fit beside the light ones before them.
+    """
+    middle = (first + last) // 2
+    whole = sum(w for _, w in bins) + sum(h["bytes"] for h in heavy)
+    wanted = whole * (middle - first) / (last - first)
+    before, taken, at = 0, 0.0, 0
+    for point in sorted(heavy, key=lambda h: (h["order"], h["part"])):
+        while at < len(bins) and bins[at][0] < point["order"] >> shift:
+            before, at = before + bins[at][1], at + 1
+        if before + taken + point["bytes"] <= wanted:
+            taken += point["bytes"]
+        else:
+            point["node"] = middle
+    return wanted - taken

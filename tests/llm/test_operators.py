@@ -270,6 +270,41 @@ def test_shards_hold_equal_bytes_and_keep_copies(spark):
         assert sorted(part["slot"]) == list(range(len(part)))
 
 
+def _plain_splits(points, first, last, shards):
+    """The shard of each point by sorting every node along its widest dimension and cutting it at the median of bytes."""
+    if last - first == 1:
+        shards |= {p["text_hash"]: first for p in points}
+        return
+    low = {d: min(p[d] for p in points) for d in sharding.DIMENSIONS}
+    width = {d: max(p[d] for p in points) - low[d] for d in sharding.DIMENSIONS}
+    widest, middle = max(width, key=width.get), (first + last) // 2
+    points.sort(key=lambda p: (int((p[widest] - low[widest]) / (width[widest] or 1) * 65535), p["text_hash"] % (1 << 32)))
+    wanted = sum(p["bytes"] for p in points) * (middle - first) / (last - first)
+    cut = 0
+    while wanted >= points[cut]["bytes"]:
+        wanted, cut = wanted - points[cut]["bytes"], cut + 1
+    _plain_splits(points[:cut], first, middle, shards)
+    _plain_splits(points[cut:], middle, last, shards)
+
+
+def test_shards_are_split_at_the_medians_of_bytes(spark):
+    rng = random.Random(12)
+    points = [{"text_hash": rng.getrandbits(63) - (1 << 62), "bytes": rng.randint(1, 900), **{d: rng.choice([0.0, rng.random()]) for d in sharding.DIMENSIONS}}
+              for _ in range(3000)]
+    table = spark.createDataFrame(points, "text_hash long, bytes long, length double, language double, origin double")
+    expected = {}
+    _plain_splits(points, 0, 6, expected)
+    assert {r[0]: r[1] for r in table.select("text_hash", sharding.split_by_medians(table, [], 6)).collect()} == expected
+
+
+def test_heavy_texts_and_giant_copies_leave_shards_equal(spark):
+    rows = [(i, _words(i, 1 + i * i % 900), f"l{i % 3}", f"s{i % 5}") for i in range(400)] + [(1000 + i, "giant copy " * 20, None, None) for i in range(3000)]
+    got = sharding.sharded(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), 4).toPandas()
+    sizes = got.groupby("shard")["size"].sum()
+    assert len(got) == len(rows) and (sizes.max() - sizes.min()) / sizes.mean() < 0.01
+    assert got[got["doc_id"] < 1000].groupby("text_crc32")["shard"].nunique().max() == 1
+
+
 @pytest.mark.parametrize("rows", ["none", "odd"])
 def test_jobs_take_empty_and_odd_tables(spark, docs, workdir, rows):
     keep = F.lit(rows == "odd")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -12,17 +12,21 @@ from pyspark.sql.functions import pandas_udf
 
 from ledgerkit.llm.common import saved
 from ledgerkit.llm.components import connected_components
-from ledgerkit.llm.vectors import matrix, usable
+from ledgerkit.llm.vectors import by_length, matrix, usable
 
-#: Neighbours that a vector's list keeps of its own component and of all others, and how many vectors a first comparison holds.
+#: Neighbours that a vector's list keeps at first of its own component and of all others, and how many vectors a first comparison holds.
 NEIGHBOURS, CHUNK = 10, 256
+#: A list that links alone fill is doubled up to this size. Further links within a component are counted in the end, unlisted.
+MOST_NEIGHBOURS = 80
 #: Random orders in which vectors are first compared with those beside them.
 ORDERS = 4
-#: Vectors whose links are checked against all others, and the share that must be found.
-AUDITED, WANTED_RECALL = 200, 0.98
+#: The audit compares so many vectors with all others, four times as many each time that they have too few links, up to a limit.
+AUDITED, ENOUGH_LINKS, MOST_AUDITED = 256, 200, 4096
+#: The share of audited links that must be found.
+WANTED_RECALL = 0.98
 #: Members of a component that are compared in one block.
 BLOCK = 2048
-_EDGES = "a long, b long, similarity double, own boolean"
+_EDGES = "a long, b long, similarity double, own boolean, room int"
 
 
 def near_duplicates(vectors: DataFrame, threshold: float = 0.9, most_rounds: int = 8, seed: int = 3) -> DataFrame:
@@ -34,12 +38,14 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.9, most_rounds: int
 
     Equal vectors are joined first and carry their number. A neighbour graph starts from
     vectors that random projections put side by side; then every vector's neighbours are
-    compared with each other, and each keeps the best it has met. Links join components
-    after every round. A dense component would fill its members' lists, so each vector also
-    lists the best of other components; that place is free again once those are joined.
-    Rounds go on while they join anything, and after that, ``most_rounds`` at most, until
-    an audit that compares a sample with all vectors finds enough of its links within
-    components. These are then compared block by block and their links counted, not listed.
+    compared with each other, and each keeps the best it has met. A list that is full of
+    links is enlarged. Links join components after every round. A dense component would fill
+    its members' lists however large, so each vector also lists the best of other
+    components; that place is free again once those are joined. Rounds go on while they join
+    anything, and after that until an audit finds enough of its links within components. It
+    compares a sample with all vectors, as large a one as it takes to see ``ENOUGH_LINKS``,
+    up to ``MOST_AUDITED``. If ``most_rounds`` more rounds don't satisfy it, that is an error.
+    Components are then compared block by block and their links counted, not listed.
     """
     numbers = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
     fit = numbers.where(usable(F.col("vector")) & F.exists("vector", lambda x: x != 0))
@@ -48,20 +54,24 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.9, most_rounds: int
     )
     audit = _audit_links(same, threshold)
     grouped = same.withColumn("root", F.col("id"))
-    graph, number, idle = None, 0, 0
-    while idle < most_rounds:
+    graph, number, idle, recall = None, 0, 0, 0.0
+    while recall < WANTED_RECALL:
+        if idle > most_rounds:
+            raise RuntimeError(f"{number} rounds found only {recall:.1%} of the audited links; allow more rounds or longer lists")
         beside = _side_by_side(grouped, seed + number)
-        graph = _improved(_top(graph.union(beside) if graph else beside), grouped, seed + number)
+        graph = _improved(_top(graph.union(beside) if graph else beside, threshold), grouped, seed + number, threshold)
         links = graph.where(~F.col("own") & (F.col("similarity") >= threshold))
         joined = _joined(grouped, links)
         number += 1
         if joined:
             grouped, idle = joined, 0
-            graph = _between(graph, grouped).select("a", "b", "similarity", (F.col("root_a") == F.col("root_b")).alias("own"))
+            graph = _between(graph, grouped).select(
+                "a", "b", "similarity", (F.col("root_a") == F.col("root_b")).alias("own"), "room"
+            )
             continue
         idle += 1
-        if number > 1 and _recall(grouped, audit) >= WANTED_RECALL:
-            break
+        if number > 1:
+            recall = _recall(grouped, audit)
     linked = _links_in_components(_joined(grouped, audit) or grouped, threshold)
     counted = same.select("id", "copies", "vector").join(linked, "id", "left").select(
         "id", "vector", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "id").alias("root")
@@ -92,16 +102,23 @@ def _best(ids: np.ndarray, roots: np.ndarray, near: np.ndarray, keep: int) -> pd
     for own in (True, False):
         allowed = np.where(same_root == own, near, -2)
         other = np.argpartition(-allowed, keep - 1, axis=1)[:, :keep].ravel()
-        edges = pd.DataFrame({"a": ids[row], "b": ids[other], "similarity": allowed[row, other], "own": own})
+        edges = pd.DataFrame({"a": ids[row], "b": ids[other], "similarity": allowed[row, other], "own": own, "room": NEIGHBOURS})
         found.append(edges[edges["similarity"] > -2])
     return pd.concat(found)
 
 
-def _top(edges: DataFrame) -> DataFrame:
-    """Each vector's lists: its ``NEIGHBOURS`` best edges within its component, and as many that leave it."""
-    pairs = edges.groupBy("a", "b", "own").agg(F.max("similarity").alias("similarity")).select("a", "b", "similarity", "own")
-    ranked = pairs.selectExpr("*", "row_number() OVER (PARTITION BY a, own ORDER BY similarity DESC, b) AS place")
-    return saved(ranked.where(F.col("place") <= NEIGHBOURS).drop("place"), "neighbours")
+def _top(edges: DataFrame, threshold: float) -> DataFrame:
+    """Each vector's lists: its best edges within its component, and as many that leave it.
+
+    A list has ``room`` for so many; if as many are links, twice that, up to ``MOST_NEIGHBOURS``.
+    """
+    pairs = edges.groupBy("a", "b", "own").agg(F.max("similarity").alias("similarity"), F.max("room").alias("room"))
+    listed = "OVER (PARTITION BY a, own)"
+    ranked = pairs.selectExpr(
+        "a", "b", "similarity", "own", f"max(room) {listed} AS room", f"count_if(similarity >= {threshold}D) {listed} AS links",
+        "row_number() OVER (PARTITION BY a, own ORDER BY similarity DESC, b) AS place",
+    ).withColumn("room", F.when(F.col("links") >= F.col("room"), F.least(2 * F.col("room"), F.lit(MOST_NEIGHBOURS))).otherwise(F.col("room")))
+    return saved(ranked.where("place <= room").select("a", "b", "similarity", "own", "room"), "neighbours")
 
 
 def _between(edges: DataFrame, grouped: DataFrame) -> DataFrame:
@@ -147,7 +164,7 @@ def _side_by_side(grouped: DataFrame, seed: int) -> DataFrame:
     return ordered.select("id", "root", "vector").mapInPandas(compare, _EDGES)
 
 
-def _improved(graph: DataFrame, grouped: DataFrame, seed: int) -> DataFrame:
+def _improved(graph: DataFrame, grouped: DataFrame, seed: int, threshold: float) -> DataFrame:
     """One round: the neighbours of every vector, in both directions, are compared with each other.
 
     A vector that very many have as a neighbour meets them in groups of about 4 * NEIGHBOURS,
@@ -177,22 +194,34 @@ def _improved(graph: DataFrame, grouped: DataFrame, seed: int) -> DataFrame:
                 found = pd.concat(out).drop_duplicates(["a", "b"]).sort_values("similarity", ascending=False)
                 yield found.groupby(["a", "own"]).head(NEIGHBOURS)
 
-    return _top(graph.union(met.mapInPandas(compare, _EDGES)))
+    return _top(graph.union(met.mapInPandas(compare, _EDGES)), threshold)
 
 
 def _audit_links(same: DataFrame, threshold: float) -> DataFrame:
-    """All links ``(a, b)`` of ``AUDITED`` vectors, chosen by hash, from a comparison with every vector."""
-    chosen = same.select("id", "vector").orderBy(F.xxhash64("id"), "id").limit(AUDITED).toPandas()
+    """All links ``(a, b)`` of a sample of vectors, chosen by hash, from a comparison with every vector."""
+    size = AUDITED
+    while True:
+        chosen = same.select("id", "vector").orderBy(F.xxhash64("id"), "id").limit(size).toArrow().to_pandas()
+        links = saved(same.select("id", "vector").mapInPandas(_links_with(chosen, threshold), "a long, b long"), "audit")
+        if len(chosen) < size or size >= MOST_AUDITED or not size or links.count() >= ENOUGH_LINKS:
+            return links
+        size *= 4
+
+
+def _links_with(chosen: pd.DataFrame, threshold: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Compares every vector of a task with the ``chosen`` ones."""
+    asked = {size: (part["id"].to_numpy(), _units(part["vector"])) for size, part in by_length(chosen)}
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for size, part in batch.groupby(batch["vector"].map(len)):
-                asked = chosen[chosen["vector"].map(len) == size]
-                if len(asked):
-                    a, b = np.nonzero(_units(asked["vector"]) @ _units(part["vector"]).T >= threshold)
-                    yield pd.DataFrame({"a": asked["id"].to_numpy()[a], "b": part["id"].to_numpy()[b]}).query("a != b")
-
-    return saved(same.select("id", "vector").mapInPandas(compare, "a long, b long"), "audit")
+            for size, part in by_length(batch):
+                ids, units = asked.get(size, (None, None))
+                for at in range(0, len(part) if units is not None else 0, 1000):
+                    some = part.iloc[at : at + 1000]
+                    a, b = np.nonzero(units @ _units(some["vector"]).T >= threshold)
+                    yield pd.DataFrame({"a": ids[a], "b": some["id"].to_numpy()[b]}).query("a != b")
+
+    return compare
 
 
 def _recall(grouped: DataFrame, audit: DataFrame) -> float:

@@ -163,6 +163,27 @@ def test_dense_groups_of_vectors_are_linked_with_each_other(spark, monkeypatch):
     assert got == [(i, links[i].sum() - 1, 0 if i < 60 else 60) for i in range(90)]
 
 
+def test_lists_full_of_links_are_enlarged(spark):
+    edges = [(1, b, 0.99 - b / 1000, True, 10) for b in range(2, 40)] + [(2, b, 0.95 if b < 12 else 0.5, True, 10) for b in range(3, 40)]
+    lists = embedding_dedup._top(spark.createDataFrame(edges, embedding_dedup._EDGES), 0.9).groupBy("a").agg(F.count("*"), F.max("room"))
+    assert sorted(map(tuple, lists.collect())) == [(1, 20, 20), (2, 10, 10)]
+
+
+def test_rare_links_are_audited_and_found_or_missed_with_an_error(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "AUDITED", 4)  # grows until it has seen the few links
+    rng = np.random.default_rng(13)
+    rows = rng.normal(size=(300, 32))
+    rows[[7, 170, 211]] = rows[[90, 12, 55]] + 0.1 * rng.normal(size=(3, 32))
+    vectors = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")
+    same = vectors.select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    assert embedding_dedup._audit_links(same, 0.9).count() == 6
+    linked = embedding_dedup.near_duplicates(vectors).where("n_links > 0").select("vec_id", "component_id").collect()
+    assert sorted(map(tuple, linked)) == [(7, 7), (12, 12), (55, 55), (90, 7), (170, 12), (211, 55)]
+    monkeypatch.setattr(embedding_dedup, "_top", lambda edges, threshold: edges.where("false"))  # a search that finds nothing
+    with pytest.raises(RuntimeError, match="0.0% of the audited links"):
+        embedding_dedup.near_duplicates(vectors, most_rounds=1)
+
+
 def test_personal_data_spans_and_masks(spark):
     # Made-up addresses and numbers; the card and account numbers are the usual test values.
     rows = [(0, "mail é𝒳 a@b.com_x@y.org, 1.2.3.4 and 300.1.1.1 or 4111 1111-1111 1111; 4111 1111 1111 1112"),

@@ -46,9 +46,12 @@ def running_numbers(df: DataFrame, group: str, key: str, name: str, per_bucket:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
-    """``(text, label)`` of at most ``rows`` labelled documents, chosen by a hash of their doc_id."""
+    """``(doc_id, text, label)`` of at most ``rows`` labelled documents, chosen by a hash of their doc_id.
+
+    The chosen ids, as bounded as ``rows``, go to the documents, so no text is moved to be found.
+    """
     chosen = (
         labels.select("doc_id", F.col(label).cast("double").alias("label")).dropna()
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     )
-    return docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "text", "label")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")

@@ -32,7 +32,7 @@ def mix_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     plan = mixing.mixing_plan(docs, weights=(5, 2, 1), growth=1.5, max_copies=2)
     sized = docs.select("doc_id", "source", mixing.word_count(docs["text"]).alias("size"))
     rates = plan.select(F.col("source_key").alias("key"), "source_size", "target")
-    taken = mixing.with_copies(sized, plan).withColumn("key", mixing.source_key(F.col("source"))).join(rates, "key")
+    taken = mixing.with_copies(sized, plan, size=F.col("size")).withColumn("key", mixing.source_key(F.col("source"))).join(rates, "key")
     return taken.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 

@@ -96,6 +96,25 @@ def test_mix_meets_its_targets(spark):
     assert sorted(again) == sorted(taken.select("doc_id", "copies").collect())
 
 
+def test_a_small_source_with_a_very_long_document_meets_its_target(spark):
+    sizes = [20_000, *(11 + i * 53 % 400 for i in range(60))]
+    rows = [(i, "w " * n, "a") for i, n in enumerate(sizes)] + [(1000 + i, "w " * 300, "b") for i in range(300)] + [(1000, "w " * 300, "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for seed in (1, 2, 3):  # which put the long document at different places
+        plan = mixing.mixing_plan(docs, weights=(1, 4), growth=0.4, seed=seed)
+        taken = mixing.with_copies(docs, plan, seed=seed).groupBy("source").agg(F.sum(F.col("copies") * F.size(F.split(F.trim("text"), " "))).alias("n"))
+        target = {r["source_key"]: r["target"] for r in plan.collect()}
+        for source, words in taken.collect():
+            assert abs(words - target["=" + source]) <= (1 if source == "a" else 150), (seed, source)
+
+
+def test_short_documents_are_sampled_less_often(spark):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "repeat('w ', if(id % 2 = 0, 10, 90)) AS text", "'a' AS source")
+    taken = mixing.with_copies(docs, mixing.mixing_plan(docs, growth=0.5)).groupBy(F.col("doc_id") % 2).agg(F.avg("copies")).collect()
+    share = dict(map(tuple, taken))
+    assert abs(share[0] / share[1] - 0.2) < 0.03  # a document of 10 words against the typical 50
+
+
 def test_top_k_is_exact_with_ties(spark):
     rng = np.random.default_rng(1)
     rows = rng.integers(-3, 4, (300, 5))

@@ -12,6 +12,7 @@ from pyspark.sql.types import NumericType, StringType
 from ledgerkit.functions.dates import parse_date_text
 from ledgerkit.functions.missing import row_has_missing
 from ledgerkit.operators.ledger import DEPOSIT, WITHDRAWAL
+from ledgerkit.session import scratch_path
 
 
 def table_diff(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -200,20 +201,22 @@ def late_row_profile(feed: DataFrame, days: int = 30) -> DataFrame:
     """Per month of receipt: cleaned rows, those more than ``days`` days behind the newest date so far, and the most days behind.
 
     ``feed`` has ``received_at``, ``arrival_id`` and ``transaction_date``; rows come in the order
-    of the first two. The newest date so far is kept by day of receipt: the newest of all
-    earlier days, from a table of one row a day, then the newest within the row's own day.
+    of the first two. They are written in stretches of about equal size along that order. The
+    newest date so far is the newest of all earlier stretches, from a table of one row each,
+    or the newest before the row in its own, so no task sorts more than a stretch.
     """
     rows = feed.where(~row_has_missing(feed)).select(
-        "received_at", "arrival_id", F.to_date("received_at").alias("received_on"),
-        F.to_date(parse_date_text("transaction_date")).alias("day"),
+        "received_at", "arrival_id", F.to_date(parse_date_text("transaction_date")).alias("day")
     )
-    earlier = rows.groupBy("received_on").agg(F.max("day").alias("newest")).selectExpr(
-        "received_on",
-        "max(newest) OVER (ORDER BY received_on ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_before",
+    path = scratch_path(feed.sparkSession, "feed-order")
+    rows.repartitionByRange("received_at", "arrival_id").withColumn("stretch", F.spark_partition_id()).write.parquet(path)
+    ordered = feed.sparkSession.read.parquet(path)
+    earlier = ordered.groupBy("stretch").agg(F.max("day").alias("newest")).selectExpr(
+        "stretch", "max(newest) OVER (ORDER BY stretch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_before"
     )
-    behind = rows.join(earlier, "received_on").selectExpr(
+    behind = ordered.join(earlier, "stretch").selectExpr(
         "date_format(received_at, 'yyyy-MM') AS delivery_month",
-        "datediff(greatest(newest_before, max(day) OVER (PARTITION BY received_on ORDER BY received_at, arrival_id"
+        "datediff(greatest(newest_before, max(day) OVER (PARTITION BY stretch ORDER BY received_at, arrival_id"
         " ROWS UNBOUNDED PRECEDING)), day) AS days_late",
     )
     return behind.groupBy("delivery_month").agg(

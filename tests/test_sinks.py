@@ -1,11 +1,13 @@
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from ledgerkit.operators.quality import same_rows, table_diff, table_stats
 from ledgerkit.schemas import CUSTOMERS_SCHEMA
 from ledgerkit.sources.sinks import ExportError, export_table, read_table_back, write_table
 from ledgerkit.sources.tables import read_input
+from ledgerkit.sources.versions import VersionedTable
 
 # Made-up customer rows with text that is hard to round-trip.
 ODD_CUSTOMERS = [
@@ -73,3 +75,15 @@ def test_csv_columns_are_found_by_header(spark, workdir):
     write_table(customers.drop("join_date"), workdir, "customers.csv", "csv")
     with pytest.raises(ValueError, match="customers.csv has no column join_date"):
         read_input(spark, workdir, "customers", "csv")
+
+
+def test_versioned_tables_open_only_the_newest_files(spark, workdir):
+    schema = StructType.fromDDL("day string, n long")
+    table = VersionedTable(spark, workdir + "/a table", schema, "day")
+    assert table.rows().count() == 0
+    for batch in range(6):
+        rows = [(None, batch), ("2024-01-01 10:00", 10 + batch)] if batch % 2 else [("b%c", batch)]
+        table.replace(spark.createDataFrame(rows, schema), batch, "n")
+    assert sorted(map(tuple, table.rows().collect()), key=str) == [("2024-01-01 10:00", 15), ("b%c", 4), (None, 5)]
+    assert len(table.rows().inputFiles()) == 3
+    assert {r["n"] for r in table.rows(before_batch=3).collect()} == {1, 2, 11}

@@ -468,3 +468,17 @@ def test_conversations_are_repaired(spark):
     digests = {r[0]: r[1] for r in conversations.repaired_digests(ordered, audits).collect()}
     assert digests[3] == hashlib.sha256(b"user:\nassistant:Yes!").hexdigest() and digests[None] == hashlib.sha256(b"").hexdigest()
     assert conversations.audited(conversations.ordered_turns(ordered.where("false"))).count() == 0
+
+
+@pytest.mark.parametrize("job,label,folds,fold", [(queries.score_toxicity, "toxic", 5, 0), (queries.score_quality, "quality", 4, 2)])
+def test_scores_do_not_depend_on_held_out_labels(spark, data_dir, workdir, job, label, folds, fold):
+    base = os.path.join(data_dir, "sf0.001")
+    labels = spark.read.parquet(base + "/labels.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+    scores = []
+    for name, changed in (("given", F.col(label)), ("turned", F.when(held_out, 1 - F.col(label)).otherwise(F.col(label)))):
+        folder = f"{workdir}/{name}"
+        spark.read.parquet(base + "/documents.parquet").write.parquet(folder + "/documents.parquet")
+        labels.withColumn(label, changed.cast("int")).write.parquet(folder + "/labels.parquet")
+        scores.append({r["doc_id"]: (r["held_out"], r["score"], r["predicted"]) for r in job(spark, folder).collect()})
+    assert scores[0] == scores[1] and {held for held, _, _ in scores[0].values()} == {True, False}

@@ -27,6 +27,7 @@ import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import InheritableThread, StorageLevel
 from pyspark.errors import AnalysisException
@@ -38,9 +39,9 @@ from ledgerkit.operators import reports
 from ledgerkit.operators.cleaning import drop_null_rows, log_null_row_audit, null_row_audit
 from ledgerkit.operators.ledger import (
     account_month_totals,
-    build_ledger,
     classify_transactions,
     cleaned_profiles,
+    enrich_ledger,
     ledger_summary,
 )
 from ledgerkit.operators.quality import same_rows, transactions_without_account
@@ -314,78 +315,73 @@ def rerun_after_stop(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def report_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Cross-checks between report outputs and inputs, one row per check; every check holds on correct code.
+    """Cross-checks between report outputs and inputs, one row per check; every check holds on correct code."""
+    return reconcile(spark, read_bank_inputs(spark, base_dir))
 
-    Each side of each check is a one-row aggregate; all are unioned and paired by
-    check name in one final aggregate, so the whole table is a single lazy plan.
+
+def reconcile(spark: SparkSession, inputs: BankInputs) -> DataFrame:
+    """One row per check: its name, both values and whether they agree.
+
+    Each input is scanned once: the cleaned tables and the account-month summary are
+    written first, as in the monthly run, and the reports under test are built from them.
     """
-    inputs = read_bank_inputs(spark, base_dir)
-    raw_tx = inputs.transactions
-    clean_tx = drop_null_rows(raw_tx)
-    rejected = raw_tx.where(row_has_missing(raw_tx))
-    classified = classify_transactions(clean_tx)
-    summary = ledger_summary(account_month_totals(classified), cleaned_profiles(inputs))
-    ledger = build_ledger(inputs)
-    unmatched = build_ledger(inputs, how="left")
-    clean_acc = drop_null_rows(inputs.accounts)
-
-    def count(df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).cast("double").alias("v"))
-
-    def total(df: DataFrame, c: str) -> DataFrame:
-        # Whole cents, as sums of doubles depend on their order.
-        return df.agg((F.sum(F.round(F.col(c) * 100).cast("decimal(38,0)")) / 100).cast("double").alias("v"))
+    counted = Observation("input rows")
+    observed = inputs.transactions.observe(
+        counted,
+        F.count(F.lit(1)).alias("all"),
+        F.count_if(row_has_missing(inputs.transactions)).alias("rejected"),
+    )
 
-    def plus(a: DataFrame, b: DataFrame) -> DataFrame:
-        return a.unionByName(b).agg(F.sum("v").alias("v"))
+    def written(df: DataFrame, name: str) -> DataFrame:
+        path = scratch_path(spark, f"reconcile-{name}")
+        df.write.parquet(path)
+        return spark.read.parquet(path)
 
+    classified = written(classify_transactions(drop_null_rows(observed)), "classified")
+    input_rows = counted.get
+    accounts = written(drop_null_rows(inputs.accounts), "accounts")
+    cleaned = BankInputs(classified, accounts, written(drop_null_rows(inputs.customers), "customers"))
+    summary = written(ledger_summary(account_month_totals(classified), cleaned_profiles(cleaned)), "summary")
+    with_details = enrich_ledger(classified, cleaned_profiles(cleaned, "left"), "left")
+
+    def count(df: DataFrame, name: str) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).cast("double").alias(name))
+
+    def total(df: DataFrame, **columns: str) -> DataFrame:
+        # Whole cents, as sums of doubles depend on their order.
+        return df.agg(*[
+            F.coalesce((F.sum(F.round(F.col(c) * 100).cast("decimal(38,0)")) / 100).cast("double"), F.lit(0.0)).alias(name)
+            for name, c in columns.items()
+        ])
+
+    figures = [
+        count(classified, "classified"),
+        total(reports.weekly_class_counts(classified), weekly="number_of_transactions"),
+        total(reports.weekly_class_counts(classified, "iso_diff"), weekly_iso="number_of_transactions"),
+        total(reports.monthly_withdrawals(summary), withdrawn="total_withdraw"),
+        total(reports.monthly_deposits(summary), deposited="total_deposit"),
+        total(reports.monthly_flows(summary), withdrawn_flow="total_withdraw", deposited_flow="total_deposit"),
+        count(enrich_ledger(classified, cleaned_profiles(cleaned)), "ledger"),
+        count(with_details.where(F.col("customer_name").isNotNull()), "with_customer"),
+        count(classified.join(accounts, "account_id", "left_semi"), "with_account"),
+        count(transactions_without_account(classified, accounts), "without_account"),
+        count(reports.monthly_balance_by_type(summary), "balances_by_type"),
+        count(reports.monthly_balance_by_account(summary), "balances_by_account"),
+    ]
+    # One row per aggregate, so one small row in all.
+    united = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), figures)
+    v = united.agg(*[F.max(c).alias(c) for c in united.columns]).first()
     checks = {
-        "clean_partition": (count(raw_tx), plus(count(clean_tx), count(rejected))),
-        "weekly_counts": (
-            reports.weekly_class_counts(classified).agg(F.sum("number_of_transactions").cast("double").alias("v")),
-            count(classified),
-        ),
-        "weekly_counts_iso": (
-            reports.weekly_class_counts(classified, "iso_diff").agg(
-                F.sum("number_of_transactions").cast("double").alias("v")
-            ),
-            count(classified),
-        ),
-        "withdrawal_total": (
-            total(reports.monthly_withdrawals(summary), "total_withdraw"),
-            total(reports.monthly_flows(summary), "total_withdraw"),
-        ),
-        "deposit_total": (
-            total(reports.monthly_deposits(summary), "total_deposit"),
-            total(reports.monthly_flows(summary), "total_deposit"),
-        ),
-        "ledger_rows": (count(ledger), count(unmatched.where(F.col("customer_name").isNotNull()))),
-        "account_match": (
-            count(clean_tx),
-            plus(
-                count(clean_tx.join(clean_acc.select("account_id"), "account_id", "left_semi")),
-                count(transactions_without_account(clean_tx, clean_acc)),
-            ),
-        ),
-        "balance_keys": (
-            count(reports.monthly_balance_by_type(summary)),
-            count(reports.monthly_balance_by_account(summary)),
-        ),
+        "clean_partition": (float(input_rows["all"]), v["classified"] + input_rows["rejected"]),
+        "weekly_counts": (v["weekly"], v["classified"]),
+        "weekly_counts_iso": (v["weekly_iso"], v["classified"]),
+        "withdrawal_total": (v["withdrawn"], v["withdrawn_flow"]),
+        "deposit_total": (v["deposited"], v["deposited_flow"]),
+        "ledger_rows": (v["ledger"], v["with_customer"]),
+        "account_match": (v["classified"], v["with_account"] + v["without_account"]),
+        "balance_keys": (v["balances_by_type"], v["balances_by_account"]),
     }
-    parts = []
-    for name, (left, right) in checks.items():
-        parts.append(left.select(F.lit(name).alias("check_name"), F.lit("l").alias("side"), "v"))
-        parts.append(right.select(F.lit(name).alias("check_name"), F.lit("r").alias("side"), "v"))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    paired = union.groupBy("check_name").agg(
-        F.max(F.when(F.col("side") == "l", F.col("v"))).alias("left_value"),
-        F.max(F.when(F.col("side") == "r", F.col("v"))).alias("right_value"),
-    )
-    return paired.select(
-        "check_name",
-        "left_value",
-        "right_value",
-        F.coalesce(F.col("left_value") == F.col("right_value"), F.lit(False)).alias("holds"),
+    return spark.createDataFrame(
+        [(name, left, right, left == right) for name, (left, right) in checks.items()],
+        "check_name string, left_value double, right_value double, holds boolean",
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from ledgerkit.operators.quality import same_rows
 from ledgerkit.plans.incremental import MonthlyFlowsTable
 from ledgerkit.plans.monthly_run import (
-    ReportRunConfig, ReportRunError, run_monthly_report, stop_after_first_table,
+    ReportRunConfig, ReportRunError, reconcile, run_monthly_report, stop_after_first_table,
 )
 from ledgerkit.plans.exports import append_in_batches
 from ledgerkit.plans.quality import input_schema_check, null_row_audit
@@ -126,3 +126,20 @@ def test_audit_is_logged_and_maxima_are_shown(spark, workdir, caplog, capsys):
 def test_cluster_without_shared_folder_is_an_error():
     assert is_local("local") and is_local("local[4]")
     assert not is_local("local-cluster[3,2,1024]") and not is_local("yarn")
+
+
+def test_reconciliation_holds_and_finds_a_wrong_report(spark, monkeypatch):
+    inputs = bank_inputs(spark)
+    rows = {r["check_name"]: tuple(r)[1:] for r in reconcile(spark, inputs).collect()}
+    assert rows["clean_partition"] == (10.0, 10.0, True)
+    assert rows["account_match"] == (7.0, 7.0, True) and rows["withdrawal_total"] == (2000.01, 2000.01, True)
+    assert len(rows) == 8 and all(holds for _, _, holds in rows.values())
+
+    monthly_deposits = reports.monthly_deposits
+    monkeypatch.setattr(reports, "monthly_deposits", lambda s: monthly_deposits(s).where("account_id <> 'a2'"))
+    assert [r["check_name"] for r in reconcile(spark, inputs).collect() if not r["holds"]] == ["deposit_total"]
+
+
+def test_reconciliation_of_empty_tables_holds(spark):
+    rows = reconcile(spark, bank_inputs(spark, [], [], [])).collect()
+    assert len(rows) == 8 and all(r["holds"] and r["left_value"] == 0 for r in rows)

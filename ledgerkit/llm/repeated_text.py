@@ -4,12 +4,14 @@ Sorting every suffix of a corpus would move many times its size. Two equal strin
 ``length`` bytes hold the same rarest part (the ``PART``-byte string with the least hash,
 their anchor), so only suffixes with equal anchors need to be compared. Neighbouring
 suffixes share an anchor; they travel as one segment, first as hashes, and as text only
-where neither equal nor unique segments settle the matter.
+where neither equal nor unique segments settle the matter. Segments count as equal only if
+two independent hashes agree; sorted suffixes are compared byte by byte.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -90,7 +92,8 @@ def _segments(batch: pd.DataFrame, length: int) -> pd.DataFrame:
     """Segments of documents: runs of suffixes with one anchor."""
     raws = batch["raw"].tolist()
     sizes = np.fromiter(map(len, raws), np.int64, len(raws))
-    hashed = HashedBytes(b"".join(raws))
+    joined = b"".join(raws)
+    hashed = HashedBytes(joined)
     owner = np.repeat(np.arange(len(raws)), sizes)
     reach = length - PART + 1
     parts = hashed.parts(PART)
@@ -105,8 +108,10 @@ def _segments(batch: pd.DataFrame, length: int) -> pd.DataFrame:
         (parts[some[:, None] + np.arange(reach)] == anchors[some][:, None]).argmax(1) for some in np.array_split(first, len(first) // 4096 + 1)
     ])
     doc = owner[first]
+    end = after + length - 1
+    proof = np.fromiter((crc32(joined[a:b]) for a, b in zip(first.tolist(), end.tolist())), np.uint32, len(first))
     return pd.DataFrame({
-        "anchor": anchors[first].view(np.int64), "content": hashed.part(first, after - first + length - 1).view(np.int64),
+        "anchor": anchors[first].view(np.int64), "content": hashed.part(first, end - first).view(np.int64), "proof": proof.view(np.int32),
         "key": batch["key"].to_numpy()[doc], "tag": batch["tag"].to_numpy()[doc],
         "at": (first - (np.cumsum(sizes) - sizes)[doc] << 32) + (after - first), "recurs": first + place < after - 1,
     })
@@ -213,15 +218,15 @@ def without_repeated_text(docs: DataFrame, length: int = 200) -> DataFrame:
     keyed = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("key"), F.crc32(text.cast("binary")).alias("tag"), text.alias("text"))
     segments = saved(
         keyed.select("key", "tag", "text").where(F.octet_length("text") >= length)
-        .mapInPandas(_all_segments(length), "anchor long, content long, key long, tag long, at long, recurs boolean"),
+        .mapInPandas(_all_segments(length), "anchor long, content long, proof int, key long, tag long, at long, recurs boolean"),
         "segments",
     )
     anchors = segments.groupBy("anchor").agg(F.count("*").alias("rows"), F.max("recurs").alias("any")).where("rows > 1 OR any")
     shared = saved(segments.join(anchors.select("anchor"), "anchor").withColumn("row", F.xxhash64("key", "tag", "at")), "shared")
-    contents = shared.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min("row").alias("one"))
+    contents = shared.groupBy("anchor", "content", "proof").agg(F.count("*").alias("copies"), F.min("row").alias("one"))
     kinds = contents.groupBy("anchor").agg(F.count("*").alias("kinds"))
     # Segments that occur twice are repeated throughout; one of them still stands for all beside other segments.
-    known = saved(shared.join(contents, ["anchor", "content"]).join(kinds, "anchor").drop("content"), "known")
+    known = saved(shared.join(contents, ["anchor", "content", "proof"]).join(kinds, "anchor").drop("content", "proof"), "known")
     whole = known.where("copies > 1").select("key", "tag", "at")
     open_ones = known.where("row = one AND (kinds > 1 OR (copies = 1 AND recurs))")
 
@@ -320,14 +325,14 @@ def _repeated_strips(segments: DataFrame, length: int) -> DataFrame:
     for width in STRIPS:
         cut = saved(
             segments.mapInPandas(_strips(width, length), "first long, second long, key long, tag long, at long, raw binary")
-            .withColumn("content", F.xxhash64("raw")).withColumn("row", F.xxhash64("key", "tag", "at")),
+            .withColumn("content", F.xxhash64("raw")).withColumn("proof", F.hash("raw")).withColumn("row", F.xxhash64("key", "tag", "at")),
             "strips",
         )
         strips = cut.where("raw IS NOT NULL")
-        contents = strips.groupBy("first", "second", "content").agg(F.count("*").alias("copies"), F.min("row").alias("one"))
+        contents = strips.groupBy("first", "second", "content", "proof").agg(F.count("*").alias("copies"), F.min("row").alias("one"))
         kinds = contents.groupBy("first", "second").agg(F.count("*").alias("kinds"))
         shared = contents.join(kinds, ["first", "second"]).where("copies > 1 OR kinds > 1")
-        known = saved(strips.join(shared, ["first", "second", "content"]), "known_strips")
+        known = saved(strips.join(shared, ["first", "second", "content", "proof"]), "known_strips")
         repeated = known.where("copies > 1").select("key", "tag", "at").union(cut.where("raw IS NULL").select("key", "tag", "at"))
         found = found.union(repeated) if found else repeated
         segments = known.where("kinds > 1 AND row = one").select("key", "tag", "at", "raw")

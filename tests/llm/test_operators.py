@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -72,6 +73,16 @@ def test_repeated_text_is_removed_to_the_byte(docs, texts, monkeypatch, most):
         assert (row["n_bytes"], row["n_removed"], bytes(row["kept"])) == expected[row["doc_id"]]
 
 
+def test_segments_with_colliding_hashes_are_told_apart(monkeypatch):
+    monkeypatch.setattr(repeated_text.HashedBytes, "part", lambda self, start, length: np.zeros(len(start), np.uint64))
+    shared = _words(8, 60)[:150]
+    raws = [(begin + shared + end).encode() for begin, end in [("a" * 30, "b" * 30), ("a" * 30, "b" * 30), ("a" * 30, "c" * 30)]]
+    found = repeated_text._segments(pd.DataFrame({"raw": raws, "key": [1, 2, 3], "tag": [0, 0, 0]}), 200)
+    assert found["content"].nunique() == 1
+    first, copy, other = (set(part["proof"]) for _, part in found.groupby("key"))
+    assert first == copy and not first & other
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, " ".join(["w"] * (1 + i * 37 % 90)), ["a", "b", "c", None][min(i % 9, 3)]) for i in range(1200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")

@@ -39,4 +39,4 @@ class CurrentTransactions:
         )
         held = self._table.rows(before_batch=batch_id).join(fresh.select("id_range").distinct(), "id_range", "left_semi")
         merged = latest_records(held.unionByName(fresh), "id_range", "transaction_id")
-        self._table.replace(merged, batch_id, "transaction_id")
+        self._table.replace(merged, batch_id)

@@ -88,4 +88,4 @@ class MonthlyFlowsTable:
         fresh = reports.monthly_flows(ledger_summary(current_totals, self.profiles))
 
         kept = _match_keys(self._report.rows(before_batch=batch_id).where(in_months), touched, "left_anti")
-        self._report.replace(fresh.unionByName(kept), batch_id, "account_id")
+        self._report.replace(fresh.unionByName(kept), batch_id)

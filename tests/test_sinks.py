@@ -83,7 +83,7 @@ def test_versioned_tables_open_only_the_newest_files(spark, workdir):
     assert table.rows().count() == 0
     for batch in range(6):
         rows = [(None, batch), ("2024-01-01 10:00", 10 + batch)] if batch % 2 else [("b%c", batch)]
-        table.replace(spark.createDataFrame(rows, schema), batch, "n")
+        table.replace(spark.createDataFrame(rows, schema), batch)
     assert sorted(map(tuple, table.rows().collect()), key=str) == [("2024-01-01 10:00", 15), ("b%c", 4), (None, 5)]
     assert len(table.rows().inputFiles()) == 3
     assert {r["n"] for r in table.rows(before_batch=3).collect()} == {1, 2, 11}

@@ -1,9 +1,12 @@
+from pathlib import Path
+
 from ledgerkit.operators import reports
 from ledgerkit.operators.ledger import build_ledger_summary, cleaned_profiles
 from ledgerkit.operators.quality import same_rows
 from ledgerkit.plans.current import CurrentTransactions
 from ledgerkit.plans.incremental import MonthlyFlowsTable
-from ledgerkit.schemas import TRANSACTION_FEED_SCHEMA
+from ledgerkit.plans.ledger_tables import LedgerReportTables
+from ledgerkit.schemas import REPORT_COLUMNS, TRANSACTION_FEED_SCHEMA
 from ledgerkit.streaming import reports as streams
 from tests.fixtures import TRANSACTIONS, bank_inputs
 
@@ -102,6 +105,49 @@ def test_late_batch_writes_only_its_month(spark, workdir):
     assert same_rows(table.report(), reports.monthly_flows(build_ledger_summary(inputs)).select(*table.report().columns))
 
 
+def _report_tables(spark, target):
+    """The ledger reports as any reader finds them, with the months' type declared."""
+    return {
+        name: spark.read.schema(f"{columns[0]} string, {columns[-1]} double" + ", year_month string" * (len(columns) == 3))
+        .parquet(f"{target}/{name}").select(*columns)
+        for name, columns in list(REPORT_COLUMNS.items())[:4]
+    }
+
+
+def _expected_reports(inputs):
+    summary = build_ledger_summary(inputs)
+    makers = (reports.monthly_withdrawals, reports.monthly_deposits, reports.monthly_balance_by_type, reports.avg_amount_per_customer)
+    return {name: make(summary).select(*columns) for (name, columns), make in zip(REPORT_COLUMNS.items(), makers)}
+
+
+def test_streamed_report_tables_equal_the_batch_reports(spark, workdir):
+    inputs = _stage(spark, workdir + "/src", BATCHES)
+    for query in streams.report_tables_stream(spark, workdir + "/src", cleaned_profiles(inputs), workdir + "/out", workdir + "/ckpt"):
+        streams.run_to_end(query)
+    got = _report_tables(spark, workdir + "/out")
+    for name, expected in _expected_reports(inputs).items():
+        assert same_rows(got[name], expected), name
+
+
+def test_ledger_reports_replace_only_a_batch_s_months_and_take_it_once(spark, workdir):
+    inputs = bank_inputs(spark)
+    tables = LedgerReportTables(spark, workdir + "/out", workdir + "/state", cleaned_profiles(inputs))
+    late = inputs.transactions.transaction_id == 4  # booked in 2021-01
+
+    def files():
+        return {str(p) for p in Path(workdir, "out", "totalBalance").glob("year_month=*/*.parquet")}
+
+    tables.merge(inputs.transactions.where(~late), 0)
+    before = files()
+    tables.merge(inputs.transactions.where(late), 1)
+    assert {p.split("year_month=")[1][:7] for p in before ^ files()} == {"2021-01"}
+    tables.merge(inputs.transactions.where(late), 1)  # the same batch again, as after a stop
+    tables.merge(inputs.transactions.where("false"), 2)
+    got = _report_tables(spark, workdir + "/out")
+    for name, expected in _expected_reports(inputs).items():
+        assert same_rows(got[name], expected), name
+
+
 # Made-up feed records: arrival number, time of receipt, transaction.
 FEED = [
     (1, "2024-03-01 10:00:00", 7, "a1", "2024-03-01", 10.0, "deposit"),

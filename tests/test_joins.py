@@ -66,3 +66,16 @@ def test_dominant_account_keeps_all_its_rows(spark):
     small = spark.createDataFrame([("hot", 1), ("hot", 2), ("cold", 3)], "key string, v int")
     rows = join_tables(big, small, [("key", "==", "key")], child_columns=["v"]).groupBy("v").count().collect()
     assert {r["v"]: r["count"] for r in rows} == {1: 900, 2: 900, 3: 100}
+
+
+def test_ledger_joins_sort_no_transactions(spark, workdir):
+    from ledgerkit.operators.ledger import build_ledger
+    from tests.fixtures import bank_inputs
+
+    inputs = bank_inputs(spark)
+    joined = [
+        build_ledger(inputs), build_ledger(inputs, "left"),
+    ]
+    for df in joined:
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "ShuffledHashJoin [account_id" in plan and "Sort [account_id" not in plan

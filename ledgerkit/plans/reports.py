@@ -292,7 +292,7 @@ def enrich_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
     tx = parse_transactions(drop_null_rows(inputs.transactions))
     return join_tables(
         tx,
-        drop_null_rows(inputs.accounts),
+        drop_null_rows(inputs.accounts).hint("shuffle_hash"),  # as in the ledger: no transaction is sorted
         [{"parentKey": "account_id", "childKey": "account_id", "operator": "=="}],
         "inner",
         ["*"],

@@ -123,7 +123,8 @@ def transaction_type_profile(transactions: DataFrame) -> DataFrame:
 
 def transactions_without_account(clean_transactions: DataFrame, clean_accounts: DataFrame) -> DataFrame:
     """Cleaned transactions whose account_id matches no cleaned account row exactly."""
-    return clean_transactions.join(clean_accounts.select("account_id"), "account_id", "left_anti").select(
+    accounts = clean_accounts.select("account_id").hint("shuffle_hash")  # as in the ledger: no transaction is sorted
+    return clean_transactions.join(accounts, "account_id", "left_anti").select(
         *clean_transactions.columns
     )
 

@@ -363,7 +363,7 @@ def reconcile(spark: SparkSession, inputs: BankInputs) -> DataFrame:
         total(reports.monthly_flows(summary), withdrawn_flow="total_withdraw", deposited_flow="total_deposit"),
         count(enrich_ledger(classified, cleaned_profiles(cleaned)), "ledger"),
         count(with_details.where(F.col("customer_name").isNotNull()), "with_customer"),
-        count(classified.join(accounts, "account_id", "left_semi"), "with_account"),
+        count(classified.join(accounts.hint("shuffle_hash"), "account_id", "left_semi"), "with_account"),
         count(transactions_without_account(classified, accounts), "without_account"),
         count(reports.monthly_balance_by_type(summary), "balances_by_type"),
         count(reports.monthly_balance_by_account(summary), "balances_by_account"),

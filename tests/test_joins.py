@@ -70,12 +70,14 @@ def test_dominant_account_keeps_all_its_rows(spark):
 
 def test_ledger_joins_sort_no_transactions(spark, workdir):
     from ledgerkit.operators.ledger import build_ledger
+    from ledgerkit.operators.quality import transactions_without_account
     from ledgerkit.plans.reports import enrich_accounts
     from tests.fixtures import bank_inputs, write_inputs
 
     inputs = bank_inputs(spark)
     joined = [
         build_ledger(inputs), build_ledger(inputs, "left"), enrich_accounts(spark, write_inputs(inputs, workdir)),
+        transactions_without_account(inputs.transactions, inputs.accounts),
     ]
     for df in joined:
         plan = df._jdf.queryExecution().executedPlan().toString()

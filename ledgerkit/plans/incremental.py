@@ -27,7 +27,7 @@ from pyspark.sql.types import DoubleType, StringType, StructType
 from ledgerkit.operators import reports
 from ledgerkit.operators.cleaning import drop_null_rows
 from ledgerkit.operators.ledger import account_month_totals, ledger_summary, parse_transactions
-from ledgerkit.session import join_path, scratch_path
+from ledgerkit.session import join_path
 from ledgerkit.sources.versions import VersionedTable
 
 FLOWS_SCHEMA = (
@@ -35,13 +35,7 @@ FLOWS_SCHEMA = (
     .add("total_deposit", DoubleType()).add("total_withdraw", DoubleType())
 )
 _DYNAMIC = {"partitionOverwriteMode": "dynamic"}
-
-
-def _match_keys(df: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """Semi or anti join on (account_id, year_month), a null year_month matching a null one."""
-    k = keys.select(F.col("account_id").alias("_a"), F.col("year_month").alias("_m"))
-    cond = (df["account_id"] == k["_a"]) & df["year_month"].eqNullSafe(k["_m"])
-    return df.join(k, cond, how)
+_KEYS = ("account_id", "year_month")
 
 
 class MonthlyFlowsTable:
@@ -62,30 +56,25 @@ class MonthlyFlowsTable:
         totals = account_month_totals(parse_transactions(drop_null_rows(batch))).withColumn(
             "batch_id", F.lit(batch_id)
         )
-        totals.repartitionByRange("year_month", "account_id").write.mode("overwrite").options(**_DYNAMIC).partitionBy("year_month", "batch_id").parquet(
+        totals.hint("rebalance", "year_month").write.mode("overwrite").options(**_DYNAMIC).partitionBy("year_month", "batch_id").parquet(
             self.received_path
         )
-        received_rows = self.spark.read.schema(totals.schema).parquet(self.received_path)
-        mine = received_rows.where(F.col("batch_id") == batch_id)
-        touched = mine.join(self.profiles.select("account_id").distinct(), "account_id", "left_semi").select(
-            "account_id", "year_month"
-        ).distinct()
-        touched_path = scratch_path(self.spark, "touched")
-        touched.write.parquet(touched_path)
-        touched = self.spark.read.parquet(touched_path)
-        months = [r[0] for r in touched.select("year_month").distinct().collect()]  # bounded by the calendar
+        received = self.spark.read.schema(totals.schema).parquet(self.received_path)
+        mine = F.col("batch_id") == batch_id
+        months = [r[0] for r in received.where(mine).select("year_month").distinct().collect()]  # bounded by the calendar
         if not months:
             return
 
         in_months = F.col("year_month").isin([m for m in months if m is not None])
         if None in months:
             in_months = in_months | F.col("year_month").isNull()
-        received = received_rows.where(in_months).drop("batch_id")
-        affected = _match_keys(received, touched, "left_semi")
-        current_totals = affected.groupBy("account_id", "year_month").agg(
-            *[F.sum(c).alias(c) for c in ("rows", "amount_cents", "deposit_cents", "withdraw_cents", "flow_rows")]
+        touched = received.where(in_months).groupBy(*_KEYS).agg(
+            F.bool_or(mine).alias("touched"),
+            *[F.sum(c).alias(c) for c in ("rows", "amount_cents", "deposit_cents", "withdraw_cents", "flow_rows")],
+        ).where("touched")
+        fresh = reports.monthly_flows(ledger_summary(touched, self.profiles)).withColumn("is_fresh", F.lit(1))
+        held = self._report.rows(before_batch=batch_id, parts=months).withColumn("is_fresh", F.lit(0))
+        merged = held.unionByName(fresh).groupBy(*_KEYS).agg(
+            *[F.max_by(c, "is_fresh").alias(c) for c in ("total_deposit", "total_withdraw")]
         )
-        fresh = reports.monthly_flows(ledger_summary(current_totals, self.profiles))
-
-        kept = _match_keys(self._report.rows(before_batch=batch_id).where(in_months), touched, "left_anti")
-        self._report.replace(fresh.unionByName(kept), batch_id)
+        self._report.replace(merged, batch_id)

@@ -7,6 +7,7 @@ from ledgerkit.plans.current import CurrentTransactions
 from ledgerkit.plans.incremental import MonthlyFlowsTable
 from ledgerkit.plans.ledger_tables import LedgerReportTables
 from ledgerkit.schemas import REPORT_COLUMNS, TRANSACTION_FEED_SCHEMA
+from ledgerkit.session import checkpoint_root
 from ledgerkit.streaming import reports as streams
 from tests.fixtures import TRANSACTIONS, bank_inputs
 
@@ -189,3 +190,11 @@ def test_restated_months_compare_the_close_with_today(spark):
     got = restated_months(_feed(spark), spark.createDataFrame([("a1",), ("a2",), ("a2",)], "account_id string")).collect()
     # a1 was corrected within its month; a2's record came after the close and counts for both of its account rows.
     assert [tuple(r) for r in got] == [("a2", "2024-03", None, 14.0, None, None)]
+
+
+def test_merging_flows_needs_no_scratch_tables(spark, workdir):
+    inputs = bank_inputs(spark)
+    scratch = Path(checkpoint_root(spark).removeprefix("file:"), "ledgerkit")
+    before = set(scratch.glob("*"))
+    MonthlyFlowsTable(spark, workdir + "/flows", cleaned_profiles(inputs)).merge(inputs.transactions, 0)
+    assert set(scratch.glob("*")) == before

@@ -38,5 +38,6 @@ class CurrentTransactions:
             "id_range", F.floor(F.col("transaction_id") / self.ids_per_part)
         )
         held = self._table.rows(before_batch=batch_id).join(fresh.select("id_range").distinct(), "id_range", "left_semi")
-        merged = latest_records(held.unionByName(fresh), "id_range", "transaction_id")
-        self._table.replace(merged, batch_id)
+        # In order of their ids, records of a transaction meet and lie as they are to be written: one shuffle does for both.
+        records = held.unionByName(fresh).repartitionByRange("id_range", "transaction_id")
+        self._table.replace(latest_records(records, "id_range", "transaction_id"), batch_id, placed=True)

@@ -8,6 +8,7 @@ from ledgerkit.plans.incremental import MonthlyFlowsTable
 from ledgerkit.plans.ledger_tables import LedgerReportTables
 from ledgerkit.schemas import REPORT_COLUMNS, TRANSACTION_FEED_SCHEMA
 from ledgerkit.session import checkpoint_root
+from ledgerkit.sources.versions import VersionedTable
 from ledgerkit.streaming import reports as streams
 from tests.fixtures import TRANSACTIONS, bank_inputs
 
@@ -198,3 +199,13 @@ def test_merging_flows_needs_no_scratch_tables(spark, workdir):
     before = set(scratch.glob("*"))
     MonthlyFlowsTable(spark, workdir + "/flows", cleaned_profiles(inputs)).merge(inputs.transactions, 0)
     assert set(scratch.glob("*")) == before
+
+
+def test_current_transactions_are_shuffled_once(spark, workdir, monkeypatch):
+    merged = []
+    monkeypatch.setattr(VersionedTable, "replace", lambda self, rows, *args, **options: merged.append((rows, options)))
+    CurrentTransactions(spark, workdir, 10).merge(_feed(spark), 0)
+    (rows, options), = merged
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning(id_range" in plan and "hashpartitioning(id_range#" not in plan.split("Union")[0]
+    assert options == {"placed": True}

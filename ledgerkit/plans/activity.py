@@ -132,14 +132,18 @@ SELECT customer_id, customer_name, join_date, valid_from, lead(valid_from) OVER
 
 
 def write_shareable_copies(spark: SparkSession, inputs: BankInputs, base_path: str, secret: str) -> BankInputs:
-    """Write the three tables without names or real ids and return the copies."""
-    copies = {name: write_table(shareable(table, secret), base_path, name) for name, table in inputs.as_dict().items()}
+    """Write the three tables without names or real ids and return the copies.
+
+    Pseudonyms are random hexadecimal digits, which Zstandard stores in half their length and Snappy as they are.
+    """
+    copies = {name: write_table(shareable(table, secret), base_path, name, compression="zstd") for name, table in inputs.as_dict().items()}
     return BankInputs(**{name: read_table_back(spark, path) for name, path in copies.items()})
 
 
 def shareable_copy_run(spark: SparkSession, base_dir: str, secret: str = "test-secret") -> DataFrame:
     """The ledger formed from shareable copies of the three tables."""
-    return build_ledger(write_shareable_copies(spark, read_bank_inputs(spark, base_dir), scratch_path(spark, "shareable"), secret))
+    copies = write_shareable_copies(spark, read_bank_inputs(spark, base_dir), scratch_path(spark, "shareable"), secret)
+    return build_ledger(copies, by_account=True)
 
 
 def _shared(name: str) -> str:

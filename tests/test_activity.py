@@ -63,3 +63,14 @@ def test_shareable_copies_keep_joins_and_missing_values(spark):
     assert tuple(two) == ("NA", None, "x", None) and (named["customer_name"], nameless["customer_name"]) == ("withheld", "")
     assert shareable(accounts, "t").first()["account_id"] != one["account_id"]
     assert drop_null_rows(shareable(accounts, "s")).count() == drop_null_rows(accounts).count()
+
+
+def test_shareable_copies_are_stored_compactly(spark, workdir):
+    from pathlib import Path
+
+    from ledgerkit.plans.activity import write_shareable_copies
+    from tests.fixtures import bank_inputs
+
+    write_shareable_copies(spark, bank_inputs(spark), workdir, "made-up secret")
+    files = list(Path(workdir).glob("*/*.parquet"))
+    assert files and all(".zstd" in file.name for file in files)

@@ -143,3 +143,16 @@ def test_reconciliation_holds_and_finds_a_wrong_report(spark, monkeypatch):
 def test_reconciliation_of_empty_tables_holds(spark):
     rows = reconcile(spark, bank_inputs(spark, [], [], [])).collect()
     assert len(rows) == 8 and all(r["holds"] and r["left_value"] == 0 for r in rows)
+
+
+def test_report_sources_share_one_summary(spark, workdir):
+    from pathlib import Path
+
+    from ledgerkit.plans.monthly_run import report_sources
+    from ledgerkit.session import checkpoint_root
+
+    scratch = Path(checkpoint_root(spark).removeprefix("file:"), "ledgerkit")
+    before = set(scratch.glob("*"))
+    sources = report_sources(spark, write_inputs(bank_inputs(spark), workdir))
+    assert {name: df.columns for name, df in sources.items()} == REPORT_COLUMNS
+    assert len(set(scratch.glob("*")) - before) == 1

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
-from ledgerkit.operators.quality import same_rows, table_diff, table_stats
+from ledgerkit.operators.quality import hash_differences, same_rows, table_diff, table_stats
 from ledgerkit.schemas import CUSTOMERS_SCHEMA
 from ledgerkit.sources.sinks import ExportError, export_table, read_table_back, write_table
 from ledgerkit.sources.tables import read_input
@@ -87,3 +87,18 @@ def test_versioned_tables_open_only_the_newest_files(spark, workdir):
     assert sorted(map(tuple, table.rows().collect()), key=str) == [("2024-01-01 10:00", 15), ("b%c", 4), (None, 5)]
     assert len(table.rows().inputFiles()) == 3
     assert {r["n"] for r in table.rows(before_batch=3).collect()} == {1, 2, 11}
+
+
+def test_tables_are_compared_where_their_rows_lie(spark):
+    def table(*rows):
+        return spark.createDataFrame(rows, "a string, b string, n double")
+
+    rows = [("x", None, 1.0), ("x", None, 1.0), (None, "y", float("nan")), (None, None, None)]
+    assert same_rows(table(*rows), table(*reversed(rows)))
+    assert same_rows(table(), table()) and same_rows(spark.range(3), spark.range(3).selectExpr("int(id)"))
+    for changed in (rows[1:], [*rows[1:], rows[2]], [(None, "x", 1.0), *rows[1:]], [*rows[:3], (None, None, 0.0)]):
+        assert not same_rows(table(*rows), table(*changed))
+    nested = "SELECT array(null, 1) AS a", "SELECT array(1, null) AS a"
+    assert not same_rows(*map(spark.sql, nested)) and same_rows(*map(spark.sql, nested[:1] * 2))
+    plan = hash_differences(table(*rows), table(*rows))._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and "Sort" not in plan

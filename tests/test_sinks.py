@@ -102,3 +102,16 @@ def test_tables_are_compared_where_their_rows_lie(spark):
     assert not same_rows(*map(spark.sql, nested)) and same_rows(*map(spark.sql, nested[:1] * 2))
     plan = hash_differences(table(*rows), table(*rows))._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning" not in plan and "Sort" not in plan
+
+
+def test_added_totals_are_shuffled_once(spark, workdir, monkeypatch):
+    written = []
+    replace = VersionedTable.replace
+    monkeypatch.setattr(VersionedTable, "replace", lambda self, rows, *a, **options: (written.append((rows, options)), replace(self, rows, *a, **options)))
+    schema = StructType.fromDDL("name string, month string, n long")
+    table = VersionedTable(spark, workdir + "/totals", schema, "month")
+    table.add(spark.createDataFrame([("a", "2024-01", 1), ("b", None, 2)], schema), 0)
+    table.add(spark.createDataFrame([("a", "2024-01", 3), ("a", None, None)], schema), 1)
+    assert sorted(map(tuple, table.rows().collect()), key=str) == [("a", "2024-01", 4), ("a", None, None), ("b", None, 2)]
+    for rows, options in written:
+        assert "hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString() and options == {"placed": True}

@@ -112,17 +112,24 @@ ROWS_PER_MONTH_SQL = report_jobs.CLASSIFIED_TRANSACTIONS_SQL.replace(
 )
 
 
+#: Most rows of a staged file. A task reads one or more of them, so that a large batch is appended by many tasks.
+ROWS_PER_STAGED_FILE = 25_000
+
+
 def append_in_batches(df: DataFrame, batch_key: Column, target_path: str, file_format: str = "parquet") -> list:
     """Append ``df`` to a target table, one batch per distinct ``batch_key`` value, in order, nulls last.
 
     The rows are staged once, partitioned by the key, so each append reads only its own
-    batch. One append follows another; a key with a bounded number of values, such as a
-    calendar day, keeps their number in bounds. Returns the keys in the order appended.
+    batch, from files small enough for all tasks to share in it. One append follows another;
+    a key with a bounded number of values, such as a calendar day, keeps their number in
+    bounds. Returns the keys in the order appended.
     """
     spark = df.sparkSession
     stage = scratch_path(spark, "batches")
-    rows = F.xxhash64(*df.columns)
-    df.withColumn("_batch", batch_key).repartitionByRange("_batch", rows).write.partitionBy("_batch").parquet(stage)
+    (
+        df.withColumn("_batch", batch_key).hint("rebalance", "_batch")
+        .write.option("maxRecordsPerFile", ROWS_PER_STAGED_FILE).partitionBy("_batch").parquet(stage)
+    )
     keys = [r[0] for r in spark.read.parquet(stage).select("_batch").distinct().orderBy(F.col("_batch").asc_nulls_last()).collect()]
     for key in keys:
         folder = "__HIVE_DEFAULT_PARTITION__" if key is None else str(key)

@@ -9,6 +9,7 @@ from ledgerkit.plans.incremental import MonthlyFlowsTable
 from ledgerkit.plans.monthly_run import (
     ReportRunConfig, ReportRunError, reconcile, run_monthly_report, stop_after_first_table,
 )
+from ledgerkit.plans import exports
 from ledgerkit.plans.exports import append_in_batches
 from ledgerkit.plans.quality import input_schema_check, null_row_audit
 from ledgerkit.plans.reports import max_amount_per_class
@@ -156,3 +157,11 @@ def test_report_sources_share_one_summary(spark, workdir):
     sources = report_sources(spark, write_inputs(bank_inputs(spark), workdir))
     assert {name: df.columns for name, df in sources.items()} == REPORT_COLUMNS
     assert len(set(scratch.glob("*")) - before) == 1
+
+
+def test_a_large_day_is_appended_by_many_tasks(spark, workdir, monkeypatch):
+    monkeypatch.setattr(exports, "ROWS_PER_STAGED_FILE", 10)
+    day = spark.range(40).withColumn("day", F.lit("2024-01-02"))
+    assert append_in_batches(day, F.to_date("day"), workdir + "/days") == [date(2024, 1, 2)]
+    appended = spark.read.parquet(workdir + "/days")
+    assert len(appended.inputFiles()) == 4 and same_rows(appended, day)

@@ -49,14 +49,11 @@ from ledgerkit.plans import reports as report_jobs
 from ledgerkit.plans.exports import export_read_back
 from ledgerkit.schemas import REPORT_COLUMNS, REPORT_TABLES
 from ledgerkit.session import join_path, scratch_path
-from ledgerkit.sources.sinks import export_table, read_table_back, write_table
+from ledgerkit.sources.sinks import COLUMNAR_FORMATS, export_table, read_table_back, write_table
 from ledgerkit.sources.tables import BankInputs, read_bank_inputs
 
 log = logging.getLogger(__name__)
 
-# File formats whose written tables are read back column by column for the later reports.
-_COLUMNAR = ("parquet", "orc", "delta")
-
 
 @dataclass(frozen=True)
 class ReportRunConfig:
@@ -133,6 +130,7 @@ def run_monthly_report(
             res = export_table(
                 df.select(*REPORT_COLUMNS[name]).observe(counted, F.count(F.lit(1)).alias("rows")),
                 config.target_path, name, config.target_type, config.load_mode, config.fallback_type,
+                columnar_codec="zstd",  # the classified table is as long as the transactions
             )
         except Exception as e:  # every write is attempted; failures are raised at the end
             log.error("export of %s failed: %s", name, e)
@@ -159,8 +157,8 @@ def run_monthly_report(
                   "kept_rows": metrics["total_rows"] - metrics["rejected_rows"]}],
                 log,
             )
-        # Only an overwritten table holds this run's rows and no others.
-        if fmt in _COLUMNAR and config.load_mode == "overwrite":
+        # Only an overwritten table holds this run's rows and no others; later reports read it column by column.
+        if fmt in COLUMNAR_FORMATS and config.load_mode == "overwrite":
             classified_source = spark.read.format(fmt).load(path)
     else:
         # No classified write carried the observed counts: count the transactions directly.

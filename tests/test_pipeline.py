@@ -165,3 +165,10 @@ def test_a_large_day_is_appended_by_many_tasks(spark, workdir, monkeypatch):
     assert append_in_batches(day, F.to_date("day"), workdir + "/days") == [date(2024, 1, 2)]
     appended = spark.read.parquet(workdir + "/days")
     assert len(appended.inputFiles()) == 4 and same_rows(appended, day)
+
+
+def test_reports_are_compressed_with_zstandard(spark, workdir):
+    config = _config(write_inputs(bank_inputs(spark), workdir + "/in"), workdir + "/out", type="parquet")
+    run_monthly_report(spark, config).collect()
+    for name in REPORT_TABLES:
+        assert all(f.endswith(".zstd.parquet") for f in spark.read.parquet(f"{workdir}/out/{name}").inputFiles()), name

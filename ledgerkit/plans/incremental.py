@@ -68,12 +68,14 @@ class MonthlyFlowsTable:
         in_months = F.col("year_month").isin([m for m in months if m is not None])
         if None in months:
             in_months = in_months | F.col("year_month").isNull()
-        touched = received.where(in_months).groupBy(*_KEYS).agg(
+        # Dealt out by account alone, totals lie right for every step up to the write: adding up, profiles and held rows.
+        touched = received.where(in_months).repartition("account_id").groupBy(*_KEYS).agg(
             F.bool_or(mine).alias("touched"),
             *[F.sum(c).alias(c) for c in ("rows", "amount_cents", "deposit_cents", "withdraw_cents", "flow_rows")],
         ).where("touched")
-        fresh = reports.monthly_flows(ledger_summary(touched, self.profiles)).withColumn("is_fresh", F.lit(1))
-        held = self._report.rows(before_batch=batch_id, parts=months).withColumn("is_fresh", F.lit(0))
+        profiles = self.profiles.hint("shuffle_hash")  # totals need no sorting to meet them
+        fresh = reports.monthly_flows(ledger_summary(touched, profiles)).withColumn("is_fresh", F.lit(1))
+        held = self._report.rows(before_batch=batch_id, parts=months).repartition("account_id").withColumn("is_fresh", F.lit(0))
         merged = held.unionByName(fresh).groupBy(*_KEYS).agg(
             *[F.max_by(c, "is_fresh").alias(c) for c in ("total_deposit", "total_withdraw")]
         )

@@ -1,3 +1,4 @@
+import re
 from pathlib import Path
 
 from ledgerkit.operators import reports
@@ -209,3 +210,20 @@ def test_current_transactions_are_shuffled_once(spark, workdir, monkeypatch):
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert "rangepartitioning(id_range" in plan and "hashpartitioning(id_range#" not in plan.split("Union")[0]
     assert options == {"placed": True}
+
+
+def test_merging_flows_deals_out_totals_by_account_once(spark, workdir, monkeypatch):
+    inputs, merged = bank_inputs(spark), []
+    table = MonthlyFlowsTable(spark, workdir + "/flows", cleaned_profiles(inputs))
+    table.merge(inputs.transactions, 0)
+    monkeypatch.setattr(VersionedTable, "replace", lambda self, rows, *args, **options: merged.append(rows))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as with more accounts than can be broadcast
+    try:
+        table.merge(inputs.transactions, 1)
+        plan = merged[0]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, usual)
+    assert "hashpartitioning(account_id#" in plan
+    assert not re.search(r"hashpartitioning\(account_id#\d+, year_month#", plan)

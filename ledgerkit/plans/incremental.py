@@ -14,8 +14,9 @@ Two tables under one base path, both partitioned by ``year_month``:
     new versions of the months it touches and overwrites none (see
     :class:`ledgerkit.sources.versions.VersionedTable`).
 
-Merging a batch recomputes only the account-months its ledger rows touch, from
-the received totals of those months (partition pruning).
+Merging a batch recomputes only the months its rows touch, from the received totals
+of those months (partition pruning). The account-months that it brings nothing for
+have the same totals as before, so their rows come out unchanged.
 """
 
 from __future__ import annotations
@@ -35,7 +36,6 @@ FLOWS_SCHEMA = (
     .add("total_deposit", DoubleType()).add("total_withdraw", DoubleType())
 )
 _DYNAMIC = {"partitionOverwriteMode": "dynamic"}
-_KEYS = ("account_id", "year_month")
 
 
 class MonthlyFlowsTable:
@@ -52,7 +52,7 @@ class MonthlyFlowsTable:
         return self._report.rows()
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Receive one batch of raw transactions and merge the account-months it touches."""
+        """Receive one batch of raw transactions and bring the account-months it touches up to date."""
         totals = account_month_totals(parse_transactions(drop_null_rows(batch))).withColumn(
             "batch_id", F.lit(batch_id)
         )
@@ -68,15 +68,7 @@ class MonthlyFlowsTable:
         in_months = F.col("year_month").isin([m for m in months if m is not None])
         if None in months:
             in_months = in_months | F.col("year_month").isNull()
-        # Dealt out by account alone, totals lie right for every step up to the write: adding up, profiles and held rows.
-        touched = received.where(in_months).repartition("account_id").groupBy(*_KEYS).agg(
-            F.bool_or(mine).alias("touched"),
-            *[F.sum(c).alias(c) for c in ("rows", "amount_cents", "deposit_cents", "withdraw_cents", "flow_rows")],
-        ).where("touched")
+        # Totals add up over batches as over profiles, so they meet the profiles first and are grouped once, where they lie.
         profiles = self.profiles.hint("shuffle_hash")  # totals need no sorting to meet them
-        fresh = reports.monthly_flows(ledger_summary(touched, profiles)).withColumn("is_fresh", F.lit(1))
-        held = self._report.rows(before_batch=batch_id, parts=months).repartition("account_id").withColumn("is_fresh", F.lit(0))
-        merged = held.unionByName(fresh).groupBy(*_KEYS).agg(
-            *[F.max_by(c, "is_fresh").alias(c) for c in ("total_deposit", "total_withdraw")]
-        )
+        merged = reports.monthly_flows(ledger_summary(received.where(in_months), profiles))
         self._report.replace(merged, batch_id)

@@ -227,3 +227,14 @@ def test_merging_flows_deals_out_totals_by_account_once(spark, workdir, monkeypa
         spark.conf.set(threshold, usual)
     assert "hashpartitioning(account_id#" in plan
     assert not re.search(r"hashpartitioning\(account_id#\d+, year_month#", plan)
+
+
+def test_merging_flows_groups_received_totals_once(spark, workdir, monkeypatch):
+    inputs, merged, replace = bank_inputs(spark), [], VersionedTable.replace
+    monkeypatch.setattr(VersionedTable, "replace", lambda self, rows, *args, **options: (merged.append(rows), replace(self, rows, *args, **options)))
+    table = MonthlyFlowsTable(spark, workdir + "/flows", cleaned_profiles(inputs))
+    table.merge(inputs.transactions.where("transaction_id < 5"), 0)
+    table.merge(inputs.transactions.where("transaction_id >= 5"), 1)
+    assert same_rows(table.report(), reports.monthly_flows(build_ledger_summary(inputs)).select(*table.report().columns))
+    plan = merged[1]._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate") == 1 and "Union" not in plan
